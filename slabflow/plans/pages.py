@@ -106,21 +106,24 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     """
     listings = read_table(spark, tables_dir, "listings").select("listing_id", "base_url")
     stored = _pages(spark, tables_dir)
+    # The stored crawl is reduced to one answer per page once, not once per wave.
+    latest = None if fetcher is not None else checkpoint(fetch.latest_stored_pages(stored))
     active = checkpoint(listings.withColumn("prev_items", F.lit(None).cast("int")))
     kept_parts: list[DataFrame] = []
     for wave in range(1, max_pages + 1):
         urls = fetch.expand_pages(active, wave, wave).join(active.select("listing_id", "prev_items"), "listing_id")
         fetched = (fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html") if fetcher is not None
-                   else fetch.replay_pages(urls, stored))
+                   else fetch.replay_pages(urls, stored, latest))
         ok = fetched.filter((F.col("status") == 200) & F.col("html").isNotNull())
-        parsed = parse_pages(ok, sel).join(ok.select("listing_id", "prev_items"), "listing_id")
+        parsed = parse_pages(ok, sel).join(ok.select("listing_id", "page_no", "prev_items"), ["listing_id", "page_no"])
         page = checkpoint(parsed.filter(F.col("has_container") & (F.col("n_items") > 0)).withColumn("wave", F.lit(wave)))
         if page.isEmpty():
             break
         kept_parts.append(page.select("listing_id", "page_no", "wave", "items"))
-        active = checkpoint(page.filter(F.col("prev_items").isNull() | (F.col("n_items") == F.col("prev_items")))
-                            .select("listing_id", F.col("n_items").alias("prev_items"))
-                            .join(listings, "listing_id"))
+        # Derived from this wave's materialized pages, so its lineage stays one wave long.
+        active = (page.filter(F.col("prev_items").isNull() | (F.col("n_items") == F.col("prev_items")))
+                  .select("listing_id", F.col("n_items").alias("prev_items"))
+                  .join(listings, "listing_id"))
     if not kept_parts:
         return spark.createDataFrame([], "listing_id BIGINT, page_no INT, item_pos INT, wave INT, "
                                          "name STRING, price_raw STRING, stock_raw STRING, thickness_raw STRING, "

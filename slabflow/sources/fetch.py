@@ -86,14 +86,21 @@ def fetch_urls(urls: DataFrame, fetcher: Callable | None = None, binary: bool =
     return spread.mapInArrow(lambda it: _fetch_batches(it, fetcher, binary, keep), schema)
 
 
-def replay_pages(urls: DataFrame, stored_pages: DataFrame) -> DataFrame:
-    """Answer page requests from a stored crawl: the latest stored fetch of each
-    (listing_id, page_no); pages never stored answer as request errors (NULL status)."""
-    latest = (
+def latest_stored_pages(stored_pages: DataFrame) -> DataFrame:
+    """(listing_id, page_no, status, html) of the latest stored fetch of every page."""
+    return (
         stored_pages.groupBy("listing_id", "page_no")
         .agg(F.max_by(F.struct("status", "html"), "fetched_at").alias("r"))
         .select("listing_id", "page_no", F.col("r.status").alias("status"), F.col("r.html").alias("html"))
     )
+
+
+def replay_pages(urls: DataFrame, stored_pages: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Answer page requests from a stored crawl: the latest stored fetch of each
+    (listing_id, page_no); pages never stored answer as request errors (NULL status).
+
+    ``latest`` may pass a materialized ``latest_stored_pages`` table to reuse."""
+    latest = latest if latest is not None else latest_stored_pages(stored_pages)
     return urls.join(latest, ["listing_id", "page_no"], "left")
 
 
