@@ -135,3 +135,9 @@ def duplicate_cards_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def color_source_breakdown(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     return reports.color_source_breakdown(colored_catalog(spark, tables_dir, profile=profile))
+
+
+def learned_color_from_name(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """A learned colour for catalog rows that no keyword or photo could colour."""
+    from slabflow.operators.learned import learned_color_from_name as learn
+    return learn(colored_catalog(spark, tables_dir, profile=profile))
