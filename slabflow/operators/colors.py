@@ -1,10 +1,11 @@
 """Photo colours: the body chosen per image URL, its pixels, its dominant pixel, palette
 names, and filling name-less card colours from photos.
 
-Plan shape: one grouped ``max_by`` picks the latest usable body per URL (Spark combines
-it map-side, so at most one body per URL and task crosses the shuffle, and repeated
-fetches of a popular photo never pile up in one task); decoding then runs once per URL
-in Python workers; everything after that is built-in expressions and equi-joins.
+Plan shape: usable fetches are hash-partitioned by URL once, a grouped ``max_by`` picks
+the latest usable body per URL in the same stage, and decoding runs once per URL in
+Python workers over those partitions; everything after that is built-in expressions and
+equi-joins. A photo is fetched at most once per delivery, so no URL carries a large
+share of the fetch rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from slabflow.functions.palette import nearest_anchor
 from slabflow.functions.text import classify_color
 from slabflow.operators.cards import CARD_KEY, distinct_cards
 from slabflow.profile import DEFAULT_PROFILE, Profile
+from slabflow.session import spread_by
 from slabflow.sources.images import decode_distinct_colors, decode_pixels, decode_summaries
 
 
@@ -27,7 +29,7 @@ def usable_fetch(fetches: DataFrame) -> DataFrame:
 def chosen_bodies(fetches: DataFrame) -> DataFrame:
     """(image_url, body): the body of the latest usable fetch of each URL."""
     return (
-        usable_fetch(fetches.select("image_url", "status", "body", "fetched_at"))
+        spread_by(usable_fetch(fetches.select("image_url", "status", "body", "fetched_at")), "image_url")
         .groupBy("image_url")
         .agg(F.max_by("body", "fetched_at").alias("body"))
     )

@@ -12,7 +12,7 @@ from slabflow.operators import colors, reports
 from slabflow.operators.cards import CARD_KEY
 from slabflow.operators.sequence import with_position
 from slabflow.profile import DEFAULT_PROFILE, DEFAULT_RUN_TS, Profile
-from slabflow.session import read_table
+from slabflow.session import checkpoint, read_table
 
 
 def _cards(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -114,7 +114,8 @@ def attach_image_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def colored_catalog(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,
                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The cards catalog with colour filled from photos and the colour's source."""
-    base = catalog_from_cards(spark, tables_dir, run_ts, profile).drop("color")
+    # Materialized once: the fill reads it for the rows and for the photo URLs to decode.
+    base = checkpoint(catalog_from_cards(spark, tables_dir, run_ts, profile).drop("color"))
     return colors.fill_color(base, read_table(spark, tables_dir, "image_fetches"), profile)
 
 

@@ -100,20 +100,19 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     """Crawl listings wave by wave: wave n fetches page n only for listings still active.
 
     A listing stops before a page that fails or has no items and after a page whose item
-    count differs from the previous page's. Each wave fetches (live with ``fetcher``,
-    else from the stored crawl), parses and checkpoints only that wave's pages; the
-    result holds the kept pages' items with the wave that fetched them.
+    count differs from the previous page's. With a ``fetcher`` each wave fetches, parses
+    and checkpoints only that wave's pages; without one the stored crawl answers and is
+    parsed once. The result holds the kept pages' items with the wave that kept them.
     """
     listings = read_table(spark, tables_dir, "listings").select("listing_id", "base_url")
     stored = _pages(spark, tables_dir)
-    # The stored crawl is reduced to one answer per page once, not once per wave.
-    latest = None if fetcher is not None else checkpoint(fetch.latest_stored_pages(stored))
+    if fetcher is None:
+        return _replay_waves(listings, stored, sel)
     active = checkpoint(listings.withColumn("prev_items", F.lit(None).cast("int")))
     kept_parts: list[DataFrame] = []
     for wave in range(1, max_pages + 1):
         urls = fetch.expand_pages(active, wave, wave).join(active.select("listing_id", "prev_items"), "listing_id")
-        fetched = (fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html") if fetcher is not None
-                   else fetch.replay_pages(urls, stored, latest))
+        fetched = fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html")
         ok = fetched.filter((F.col("status") == 200) & F.col("html").isNotNull())
         parsed = parse_pages(ok, sel).join(ok.select("listing_id", "page_no", "prev_items"), ["listing_id", "page_no"])
         page = checkpoint(parsed.filter(F.col("has_container") & (F.col("n_items") > 0)).withColumn("wave", F.lit(wave)))
@@ -135,6 +134,24 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     return items.join(pages.select("listing_id", "page_no", "wave"), ["listing_id", "page_no"])
 
 
+def _replay_waves(listings: DataFrame, stored: DataFrame, sel: Selectors) -> DataFrame:
+    """The wave walk answered by a stored crawl: the latest stored fetch of every page
+    of the listings is parsed once, the waves walk the narrow item counts, and the kept
+    pages' items are returned with their wave."""
+    latest = fetch.latest_stored_pages(stored.join(listings.select("listing_id"), "listing_id", "left_semi"))
+    ok = latest.filter((F.col("status") == 200) & F.col("html").isNotNull())
+    parsed = checkpoint(parse_pages(ok, sel))
+    counts = (
+        latest.select("listing_id", "page_no", "status")
+        .join(parsed.select("listing_id", "page_no", "has_container", "n_items"), ["listing_id", "page_no"], "left")
+        .select("listing_id", "page_no", "status", F.coalesce("has_container", F.lit(False)).alias("has_container"),
+                F.coalesce("n_items", F.lit(0)).alias("n_items"))
+    )
+    kept = pagination.paginate_by_waves(counts).select("listing_id", "page_no", "wave")
+    return explode_items(parsed.join(kept.select("listing_id", "page_no"), ["listing_id", "page_no"], "left_semi")).join(
+        kept, ["listing_id", "page_no"])
+
+
 BUILD_COLUMNS: tuple[str, ...] = (
     "seq", "date_received", "site_name", "name", "stone_type", "color", "availability", "thickness",
     "thickness_deviation", "price", "card_url", "image_url", "image_bytes",
@@ -156,7 +173,9 @@ def build_catalog_from(pages: DataFrame, listings: DataFrame, fetches: DataFrame
     positioned = pagination.crawl_sequence(items)
     linked = card_ops.with_card_url(positioned, listings)
     firsts = card_ops.first_per_key(linked, "card_url", ["seq"])
-    cleaned = card_ops.catalog_columns(firsts, run_ts, profile).drop("color")
+    # One row per link, used three times below (colours, photo URLs, bytes): materialize
+    # it once instead of recomputing the crawl-order sort and the per-link reduction.
+    cleaned = checkpoint(card_ops.catalog_columns(firsts, run_ts, profile).drop("color"))
     colored = colors.fill_color(cleaned, fetches, profile)
     if not with_bytes:
         return colored.select(*[c for c in BUILD_COLUMNS if c != "image_bytes"])

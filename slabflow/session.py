@@ -81,6 +81,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the configured number of shuffle partitions.
+
+    Used before per-key work that runs in Python (page parsing, photo decoding): its cost
+    follows the row count, not the bytes, so the partition count is fixed rather than
+    left to adaptive coalescing, which would pack small inputs into a single task. A
+    grouping on the same keys right after reuses this partitioning (no second shuffle).
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def local_path(uri: str) -> str | None:
     """The local path of a ``file:`` URI or plain path, else None."""
     if uri.startswith("file://"):
