@@ -304,3 +304,43 @@ def decode_distinct_colors(bodies: DataFrame, size: int = 50) -> DataFrame:
     """Distinct (r, g, b) values of the pixels, de-duplicated within each task first."""
     ship_package(bodies.sparkSession)
     return bodies.select("body").mapInArrow(lambda it: _color_batches(it, size), COLORS_SCHEMA)
+
+
+def _image_row_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for origin, h, w, ch, data in zip(*(batch.column(c).to_pylist() for c in
+                                            ("origin", "height", "width", "nChannels", "data"))):
+            if not data or h <= 0 or w <= 0:
+                continue
+            raw = np.frombuffer(data, dtype=np.uint8).reshape(h, w, ch)
+            rgba = np.empty((h, w, 4), dtype=np.uint8)
+            if ch == 1:
+                rgba[..., 0] = rgba[..., 1] = rgba[..., 2] = raw[..., 0]
+                rgba[..., 3] = 255
+            else:
+                # The image source stores channels in B, G, R(, A) order.
+                rgba[..., 0], rgba[..., 1], rgba[..., 2] = raw[..., 2], raw[..., 1], raw[..., 0]
+                rgba[..., 3] = raw[..., 3] if ch == 4 else 255
+            grid = resize(rgba, size).reshape(-1, 4)
+            rows.append((origin, True, *dominant_pixel(grid, ch == 4)))
+        if rows:
+            cols = list(zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.bool_())]
+                + [pa.array(c, pa.int32()) for c in cols[2:]],
+                names=["image_url", "decoded", "r", "g", "b", "a", "n_pixels", "first_pos"],
+            )
+
+
+def read_image_files(spark, path: str, size: int = 50, recursive: bool = True) -> DataFrame:
+    """Dominant pixel of every photo file under ``path``, decoded by Spark's ``image``
+    source (PNG, JPEG, GIF, BMP). Files that do not decode are dropped; ``image_url``
+    is the file's path."""
+    ship_package(spark)
+    images = (
+        spark.read.format("image").option("dropInvalid", True)
+        .option("recursiveFileLookup", str(recursive).lower()).load(path)
+        .select("image.origin", "image.height", "image.width", "image.nChannels", "image.data")
+    )
+    return images.mapInArrow(lambda it: _image_row_batches(it, size), SUMMARY_SCHEMA)

@@ -142,3 +142,28 @@ def test_latest_usable_fetch_wins(spark, fetch_rows):
     outcome = {r.image_url: (r.outcome, r.n_fetches) for r in image_fetch_report(fetch_rows(rows)).collect()}
     assert outcome == {"u1": ("decoded", 4), "u2": ("undecodable", 1), "u3": ("request_error", 1),
                        "u4": ("http_error", 1)}
+
+
+def _write_with_java(spark, path, fmt, rgb, size=(64, 40)):
+    """Write a one-colour image file with the JVM's own encoder (JPEG needs no Python codec)."""
+    jvm = spark.sparkContext._jvm
+    img = jvm.java.awt.image.BufferedImage(size[0], size[1], 1)
+    value = (rgb[0] << 16) | (rgb[1] << 8) | rgb[2]
+    for y in range(size[1]):
+        for x in range(size[0]):
+            img.setRGB(x, y, value)
+    jvm.javax.imageio.ImageIO.write(img, fmt, jvm.java.io.File(path))
+
+
+def test_image_files_jpeg_and_png(spark):
+    import os
+    import tempfile
+    from slabflow.sources.images import read_image_files
+    from slabflow.operators.colors import label_dominant
+    folder = tempfile.mkdtemp(prefix="photos-")
+    _write_with_java(spark, os.path.join(folder, "red.jpg"), "jpg", (255, 0, 0))
+    _write_with_java(spark, os.path.join(folder, "grey.png"), "png", (128, 128, 128))
+    with open(os.path.join(folder, "broken.jpg"), "wb") as f:
+        f.write(b"\xff\xd8\xff\xe0 made-up truncated data")
+    got = {os.path.basename(r.image_url): r.label for r in label_dominant(read_image_files(spark, folder)).collect()}
+    assert got == {"red.jpg": "Красный", "grey.png": "Серый"}
