@@ -215,3 +215,28 @@ def approx_price_quantiles_by_type(rows: DataFrame, accuracy: int = 10000) -> Da
 
 def clean_prices(cards: DataFrame) -> DataFrame:
     return cards.withColumn("price", clean_number("price_raw"))
+
+
+def photo_reuse_report(cards: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Photo contents served under more than one image URL.
+
+    Each usable fetch body is hashed where it is read (SHA-256, map-side), so no photo
+    bytes cross a shuffle: the latest hash per URL is a grouped ``max_by`` over narrow
+    rows, and contents are then grouped by hash. ``n_cards`` counts the distinct card
+    rows whose photo has that content.
+    """
+    hashed = usable_fetch(fetches.select("image_url", "status", "body", "fetched_at")).select(
+        "image_url", "fetched_at", F.sha2("body", 256).alias("content_hash"), F.length("body").alias("size_bytes"))
+    per_url = hashed.groupBy("image_url").agg(
+        F.max_by(F.struct("content_hash", "size_bytes"), "fetched_at").alias("c")).select(
+        "image_url", "c.content_hash", "c.size_bytes")
+    card_counts = distinct_cards(cards.select(*CARD_KEY, "image_url")).groupBy("image_url").agg(
+        F.count(F.lit(1)).alias("cards"))
+    return (
+        per_url.join(card_counts, "image_url", "left")
+        .groupBy("content_hash")
+        .agg(F.count(F.lit(1)).alias("n_urls"), F.min("image_url").alias("first_url"),
+             F.coalesce(F.sum("cards"), F.lit(0)).cast("bigint").alias("n_cards"),
+             F.max("size_bytes").cast("bigint").alias("size_bytes"))
+        .filter(F.col("n_urls") >= 2)
+    )

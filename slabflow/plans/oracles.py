@@ -65,6 +65,17 @@ f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY card_url ORDER BY
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "photo_reuse_report": """
+        WITH u AS (
+          SELECT image_url, arg_max(sha256(body), fetched_at) AS content_hash,
+            arg_max(octet_length(body), fetched_at) AS size_bytes
+          FROM image_fetches WHERE status = 200 AND body IS NOT NULL AND octet_length(body) > 0
+          GROUP BY image_url),
+        c AS (SELECT image_url, count(*) AS cards FROM (SELECT DISTINCT ON (listing_id, page_no, item_pos) *
+              FROM cards) GROUP BY image_url)
+        SELECT content_hash, CAST(count(*) AS BIGINT) AS n_urls, min(u.image_url) AS first_url,
+          CAST(coalesce(sum(cards), 0) AS BIGINT) AS n_cards, CAST(max(size_bytes) AS BIGINT) AS size_bytes
+        FROM u LEFT JOIN c USING (image_url) GROUP BY content_hash HAVING count(*) >= 2""",
     "classify_type": f"""
         SELECT listing_id, page_no, item_pos, name, {_label_case('name', STONE_TYPES)} AS stone_type
         FROM {_CARDS_DISTINCT}""",

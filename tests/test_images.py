@@ -167,3 +167,18 @@ def test_image_files_jpeg_and_png(spark):
         f.write(b"\xff\xd8\xff\xe0 made-up truncated data")
     got = {os.path.basename(r.image_url): r.label for r in label_dominant(read_image_files(spark, folder)).collect()}
     assert got == {"red.jpg": "Красный", "grey.png": "Серый"}
+
+
+def test_photo_reuse_report(spark, fetch_rows):
+    import datetime as dt
+    from slabflow.operators.reports import photo_reuse_report
+    a = make_png(np.full((50, 50, 3), 1, dtype=np.uint8), 2)
+    b = make_png(np.full((50, 50, 3), 2, dtype=np.uint8), 2)
+    t1, t2 = dt.datetime(2026, 11, 2), dt.datetime(2026, 11, 3)
+    fetches = fetch_rows([("u1", 200, "image/png", a, t1), ("u2", 200, "image/jpeg", a, t1),
+                          ("u3", 200, "image/png", a, t1), ("u3", 200, "image/png", b, t2),
+                          ("u4", 200, "image/png", b, t1), ("u5", 404, "text/html", a, t2)])
+    cards = spark.createDataFrame([(1, 1, i, u) for i, u in enumerate(["u1", "u1", "u2", "u4", "u9"])] + [(1, 1, 0, "u1")],
+                                  "listing_id BIGINT, page_no INT, item_pos INT, image_url STRING")
+    got = sorted((r.n_urls, r.first_url, r.n_cards, r.size_bytes) for r in photo_reuse_report(cards, fetches).collect())
+    assert got == [(2, "u1", 3, len(a)), (2, "u3", 1, len(b))]
