@@ -29,6 +29,10 @@ _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray | None:
     data = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
     filters = data[:, 0]
+    if not filters.any():
+        return data[:, 1:].copy()
+    if (filters == 2).all():
+        return (np.cumsum(data[:, 1:].astype(np.int32), axis=0) & 0xFF).astype(np.uint8)
     rows = data[:, 1:].astype(np.int32)
     out = np.zeros((height, stride), dtype=np.int32)
     prev = np.zeros(stride, dtype=np.int32)
@@ -195,9 +199,9 @@ def resize(rgba: np.ndarray, size: int) -> np.ndarray:
     wy = _resample_matrix(h, size)
     wx = _resample_matrix(w, size)
     img = rgba.astype(np.float64)
-    horiz = np.clip(np.rint(np.einsum("xw,hwc->hxc", wx, img)), 0, 255)
-    vert = np.clip(np.rint(np.einsum("yh,hxc->yxc", wy, horiz)), 0, 255)
-    return vert.astype(np.uint8)
+    horiz = np.clip(np.rint(np.matmul(wx, img)), 0, 255)  # (h, size, c): rows resampled
+    vert = np.clip(np.rint(wy @ horiz.reshape(h, -1)), 0, 255)  # columns resampled
+    return vert.reshape(size, size, 4).astype(np.uint8)
 
 
 def image_grid(body: bytes | None, size: int = 50) -> tuple[np.ndarray, bool] | None:
