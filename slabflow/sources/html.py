@@ -76,30 +76,58 @@ class Node:
         return "".join(pieces)
 
 
+class _ContainerFound(Exception):
+    """Raised to stop tokenizing once the product container has been closed."""
+
+
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    """Builds the tree of the first container element only.
+
+    Every open element is tracked on the stack (so an end tag closes the most recent
+    open element of its name even when that element began before the container), but
+    nodes and text are only kept inside the container, and tokenizing stops as soon as
+    the container is closed.
+    """
+
+    def __init__(self, tag: str, cls: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("[document]", {})
-        self.stack = [self.root]
+        self.want_tag, self.want_cls = tag, cls
+        self.stack: list[tuple[str, Node | None]] = []
+        self.container: Node | None = None
+
+    def _open(self, tag, attrs, push: bool) -> None:
+        values = {k: ("" if v is None else v) for k, v in attrs}
+        parent = self.stack[-1][1] if self.stack else None
+        node = None
+        if self.container is None:
+            if tag == self.want_tag and self.want_cls in values.get("class", "").split():
+                node = self.container = Node(tag, values)
+        elif parent is not None:
+            node = Node(tag, values)
+            parent.children.append(node)
+        if push and tag not in VOID_ELEMENTS:
+            self.stack.append((tag, node))
 
     def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs})
-        self.stack[-1].children.append(node)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(node)
+        self._open(tag, attrs, True)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs})
-        self.stack[-1].children.append(node)
+        self._open(tag, attrs, False)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == tag:
+                closed = self.stack[i:]
                 del self.stack[i:]
+                if self.container is not None and any(node is self.container for _, node in closed):
+                    raise _ContainerFound
                 return
 
     def handle_data(self, data):
-        children = self.stack[-1].children
+        node = self.stack[-1][1] if self.stack else None
+        if node is None:
+            return
+        children = node.children
         # Adjacent text chunks form one text node, so stripping sees the whole run.
         if children and isinstance(children[-1], str):
             children[-1] += data
@@ -107,11 +135,15 @@ class _TreeBuilder(HTMLParser):
             children.append(data)
 
 
-def parse(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+def find_container(html: str, tag: str, cls: str) -> Node | None:
+    """The first ``tag`` element whose class has the token ``cls``, with its subtree."""
+    builder = _TreeBuilder(tag, cls)
+    try:
+        builder.feed(html)
+        builder.close()
+    except _ContainerFound:
+        pass
+    return builder.container
 
 
 @dataclass(frozen=True)
@@ -138,8 +170,7 @@ DEFAULT_SELECTORS = Selectors()
 
 def page_items(html: str, sel: Selectors = DEFAULT_SELECTORS) -> tuple[bool, list[dict]]:
     """(container found, item field dicts in document order) for one page."""
-    root = parse(html)
-    container = root.find(sel.container_tag, sel.container_class)
+    container = find_container(html, sel.container_tag, sel.container_class)
     if container is None:
         return False, []
     items = []
