@@ -59,23 +59,28 @@ def extract_items(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT
 
 
 def extract_text_fields(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Name, thickness, price and stock text of every item."""
     return extract_items(spark, tables_dir, sel).select(
         *CARD_KEY, "name", "thickness_raw", "price_raw", "stock_raw")
 
 
 def extract_attr_fields(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Card link and lazy-loaded image URL of every item."""
     return extract_items(spark, tables_dir, sel).select(*CARD_KEY, "href", "image_url")
 
 
 def page_item_counts(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Status, container presence and item count of every stored page."""
     return pagination.page_item_counts(_pages(spark, tables_dir), sel)
 
 
 def valid_pages(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Whether each stored page is usable for the crawl."""
     return pagination.valid_pages(_pages(spark, tables_dir), sel)
 
 
 def pagination_cutoff(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """The pages the crawler keeps before it stops, per listing."""
     return pagination.pagination_cutoff(_pages(spark, tables_dir), sel)
 
 
@@ -86,11 +91,13 @@ def crawl_sequence(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAUL
 
 
 def listing_crawl_report(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Per listing: pages stored and kept, items kept, and why the walk stopped."""
     counts = checkpoint(pagination.page_item_counts(_pages(spark, tables_dir), sel))
     return pagination.listing_crawl_report(read_table(spark, tables_dir, "listings"), counts)
 
 
 def paginate_by_waves(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+    """The stored pages walked one page number per wave, with the wave that kept each page."""
     counts = pagination.page_item_counts(_pages(spark, tables_dir), sel)
     return pagination.paginate_by_waves(counts)
 
@@ -191,5 +198,6 @@ def build_catalog_from(pages: DataFrame, listings: DataFrame, fetches: DataFrame
 
 def build_catalog(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,
                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The typed, de-duplicated, classified catalog of one crawl run of the stored pages."""
     return build_catalog_from(_pages(spark, tables_dir), read_table(spark, tables_dir, "listings"),
                               read_table(spark, tables_dir, "image_fetches"), run_ts, profile)

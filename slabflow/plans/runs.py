@@ -14,32 +14,40 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each link's price per run next to its price in the previous run it appeared in."""
     return reports.price_changes_between_runs(_rows(spark, tables_dir))
 
 
 def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link: first and last run seen, number of runs, rows and published photos."""
     return reports.card_history(_rows(spark, tables_dir))
 
 
 def reload_duplicate_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming links already stored, which fresh random IDs would store a second time."""
     return reports.reload_duplicate_risk(_rows(spark, tables_dir), read_table(spark, tables_dir, "catalog_main"))
 
 
 def catalog_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and stock statistics per stone type and colour."""
     return reports.catalog_stats_by_type(_rows(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: rows, links, sites, rows with photos, and published and unpublished photos."""
     return reports.run_summary(_rows(spark, tables_dir))
 
 
 def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: rows, links, runs and average price."""
     return reports.site_summary(_rows(spark, tables_dir))
 
 
 def approx_distinct_cards_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct links per site (HyperLogLog++)."""
     return reports.approx_distinct_cards_by_site(_rows(spark, tables_dir))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated price quartiles and median per stone type."""
     return reports.approx_price_quantiles_by_type(_rows(spark, tables_dir))
