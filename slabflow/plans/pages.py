@@ -119,7 +119,8 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     kept_parts: list[DataFrame] = []
     for wave in range(1, max_pages + 1):
         urls = fetch.expand_pages(active, wave, wave).join(active.select("listing_id", "prev_items"), "listing_id")
-        fetched = fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html")
+        # Fetched once per wave: the responses feed both the parse and the join below.
+        fetched = checkpoint(fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html"))
         ok = fetched.filter((F.col("status") == 200) & F.col("html").isNotNull())
         parsed = parse_pages(ok, sel).join(ok.select("listing_id", "page_no", "prev_items"), ["listing_id", "page_no"])
         page = checkpoint(parsed.filter(F.col("has_container") & (F.col("n_items") > 0)).withColumn("wave", F.lit(wave)))
