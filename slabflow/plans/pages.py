@@ -12,7 +12,7 @@ from slabflow.operators import cards as card_ops
 from slabflow.operators import colors, pagination
 from slabflow.operators.cards import CARD_KEY
 from slabflow.profile import DEFAULT_PROFILE, DEFAULT_RUN_TS, Profile
-from slabflow.session import checkpoint, read_table
+from slabflow.session import checkpoint, materialize_step, read_table
 from slabflow.sources import fetch
 from slabflow.sources.html import DEFAULT_SELECTORS, Selectors, explode_items, parse_pages
 
@@ -107,23 +107,25 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     """Crawl listings wave by wave: wave n fetches page n only for listings still active.
 
     A listing stops before a page that fails or has no items and after a page whose item
-    count differs from the previous page's. With a ``fetcher`` each wave fetches, parses
-    and checkpoints only that wave's pages; without one the stored crawl answers and is
-    parsed once. The result holds the kept pages' items with the wave that kept them.
+    count differs from the previous page's. With a ``fetcher`` each wave fetches and
+    parses only that wave's pages, materialized each wave (a checkpoint, and a freshly
+    written table every eighth wave); without one the stored crawl answers and is parsed once. The result holds the kept pages' items with the wave that kept them.
     """
     listings = read_table(spark, tables_dir, "listings").select("listing_id", "base_url")
     stored = _pages(spark, tables_dir)
     if fetcher is None:
         return _replay_waves(listings, stored, sel)
-    active = checkpoint(listings.withColumn("prev_items", F.lit(None).cast("int")))
+    active = listings.withColumn("prev_items", F.lit(None).cast("int"))
     kept_parts: list[DataFrame] = []
     for wave in range(1, max_pages + 1):
         urls = fetch.expand_pages(active, wave, wave).join(active.select("listing_id", "prev_items"), "listing_id")
         # Fetched once per wave: the responses feed both the parse and the join below.
-        fetched = checkpoint(fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html"))
+        fetched = materialize_step(fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html"), wave,
+                                   f"wave-{wave}-fetched")
         ok = fetched.filter((F.col("status") == 200) & F.col("html").isNotNull())
         parsed = parse_pages(ok, sel).join(ok.select("listing_id", "page_no", "prev_items"), ["listing_id", "page_no"])
-        page = checkpoint(parsed.filter(F.col("has_container") & (F.col("n_items") > 0)).withColumn("wave", F.lit(wave)))
+        page = materialize_step(parsed.filter(F.col("has_container") & (F.col("n_items") > 0))
+                                .withColumn("wave", F.lit(wave)), wave, f"wave-{wave}-pages")
         if page.isEmpty():
             break
         kept_parts.append(page.select("listing_id", "page_no", "wave", "items"))

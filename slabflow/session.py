@@ -96,6 +96,26 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and
+    read it back: a fresh scan, with nothing carried over from the plan that made it.
+
+    Loops that materialize each iteration use this rather than ``checkpoint``: a
+    checkpointed plan keeps statistics and constraints derived from its source plan, and
+    across many iterations that carried state makes planning slower every round.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize_step(df: DataFrame, step: int, name: str = "table", every: int = 8) -> DataFrame:
+    """Materialize one iteration of a loop: a checkpoint usually (cheaper), and a
+    written table every ``every`` iterations, which drops the state checkpoints carry
+    before it grows large enough to slow planning."""
+    return materialize(df, name) if step % every == 0 else checkpoint(df)
+
+
 def local_path(uri: str) -> str | None:
     """The local path of a ``file:`` URI or plain path, else None."""
     if uri.startswith("file://"):
