@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabflow.functions.text import classify_color, clean_number, missing_number
+from slabflow.functions.text import classify_color, missing_number
 from slabflow.operators.cards import CARD_KEY, distinct_cards, with_card_url
 from slabflow.operators.colors import usable_fetch
 from slabflow.sources.images import decode_summaries
@@ -213,9 +213,6 @@ def approx_price_quantiles_by_type(rows: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def clean_prices(cards: DataFrame) -> DataFrame:
-    return cards.withColumn("price", clean_number("price_raw"))
-
 
 def photo_reuse_report(cards: DataFrame, fetches: DataFrame) -> DataFrame:
     """Photo contents served under more than one image URL.

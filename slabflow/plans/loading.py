@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabflow.operators import publish, tables
+from slabflow.operators import publish, reports, tables
 from slabflow.operators.tables import SPLIT_REQUIRED
 from slabflow.plans.pages import build_catalog_from
 from slabflow.profile import CATALOG_COLUMNS, CATALOG_TYPES, DEFAULT_PROFILE, DEFAULT_RUN_TS, Profile
@@ -142,9 +142,8 @@ def write_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 def split_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDs missing from some of the three stored tables."""
-    from slabflow.operators.reports import split_integrity_check as check
     s = _stored(spark, tables_dir)
-    return check(s["main"], s["details"], s["images"])
+    return reports.split_integrity_check(s["main"], s["details"], s["images"])
 
 
 def crawl_and_load(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,
