@@ -237,3 +237,23 @@ def photo_reuse_report(cards: DataFrame, fetches: DataFrame) -> DataFrame:
              F.max("size_bytes").cast("bigint").alias("size_bytes"))
         .filter(F.col("n_urls") >= 2)
     )
+
+
+def price_outliers_by_type(rows: DataFrame, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+    """Rows whose price is at least ``factor`` times, or at most 1/``factor`` of, the
+    median price of their (stone_type, color) group (NULL read as '').
+
+    The cleaning rule keeps every digit, so a range such as '$30-45' becomes 3045; such
+    rows stand out against their group. Medians come from mergeable quantile sketches
+    (one small row per group); rows are then compared through a join on the group.
+    """
+    price = F.when(~missing_number("price"), F.col("price"))
+    keyed = rows.withColumns({"stone_type": F.coalesce("stone_type", F.lit("")),
+                              "color": F.coalesce("color", F.lit("")), "_price": price})
+    medians = keyed.groupBy("stone_type", "color").agg(
+        F.percentile_approx("_price", 0.5, accuracy).alias("group_median"))
+    joined = keyed.filter(F.col("_price").isNotNull()).join(medians, ["stone_type", "color"])
+    ratio = F.col("_price") / F.col("group_median")
+    return joined.filter((F.col("group_median") > 0) & ((ratio >= factor) | (ratio <= 1 / factor))).select(
+        "card_url", "date_received", "stone_type", "color", F.col("_price").alias("price"), "group_median",
+        ratio.alias("ratio"))

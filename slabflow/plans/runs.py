@@ -51,3 +51,8 @@ def approx_distinct_cards_by_site(spark: SparkSession, tables_dir: str) -> DataF
 def approx_price_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated price quartiles and median per stone type."""
     return reports.approx_price_quantiles_by_type(_rows(spark, tables_dir))
+
+
+def price_outliers_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed rows priced ten times above or below the median of their type and colour."""
+    return reports.price_outliers_by_type(_rows(spark, tables_dir))

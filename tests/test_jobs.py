@@ -63,3 +63,16 @@ def test_resume_publish_twice_writes_nothing_more(spark, data_dir, tmp_path):
     second = {r.card_url: (r.image_link, r.written) for r in publishing.resume_publish(spark, d, store).collect()}
     assert {k: v[0] for k, v in first.items()} == {k: v[0] for k, v in second.items()}
     assert not any(v[1] for v in second.values())
+
+
+def test_price_outliers_by_type(spark):
+    import datetime as dt
+    from slabflow.operators.reports import price_outliers_by_type
+    t = dt.datetime(2026, 12, 1)
+    rows = spark.createDataFrame(
+        [(f"u{i}", t, "Мрамор", "Белый", p) for i, p in enumerate([10.0, 11.0, 12.0, 13.0, 3045.0, 1.0])]
+        + [("v1", t, None, None, 5.0), ("v2", t, "", "", float("nan")), ("v3", t, "", "", 6.0)],
+        "card_url STRING, date_received TIMESTAMP_NTZ, stone_type STRING, color STRING, price DOUBLE")
+    got = sorted((r.card_url, r.group_median) for r in price_outliers_by_type(rows).collect())
+    # Six prices in the group: the median is an element of the group, 11.
+    assert got == [("u4", 11.0), ("u5", 11.0)]
