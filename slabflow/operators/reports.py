@@ -29,7 +29,9 @@ def control_totals(cards: DataFrame, listings: DataFrame, catalog: DataFrame) ->
         F.count_if(F.col("color") == "").alias("no_color_image"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
         F.count_if(F.col("availability").isNull()).alias("null_availability"),
-        F.coalesce(F.sum(F.col("price").cast("decimal(12,2)")), F.lit(0)).cast("decimal(22,2)").alias("price_sum"),
+        # try_cast: a digits-only text can exceed DECIMAL(12,2); such a price is skipped
+        # like a NULL instead of failing the whole report.
+        F.coalesce(F.sum(F.col("price").try_cast("decimal(12,2)")), F.lit(0)).cast("decimal(22,2)").alias("price_sum"),
     )
     # Both sides are single aggregated rows, joined on a constant key.
     one = F.lit(1).alias("_one")
