@@ -58,7 +58,7 @@ def site_name(card_url: Column | str) -> Column:
     """Text between the first 'www.' and the first '.com' of a link.
 
     NULL for a NULL or empty link, '' when there is no '.com'. A missing 'www.' does not
-    make it '' : the slice then starts at the fourth character, as the original rule did.
+    make it '': the slice then starts at the fourth character of the link.
     """
     s = _col(card_url)
     w = F.instr(s, "www.")

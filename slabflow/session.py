@@ -102,7 +102,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
     Loops that materialize each iteration use this rather than ``checkpoint``: a
     checkpointed plan keeps statistics and constraints derived from its source plan, and
-    across many iterations that carried state makes planning slower every round.
+    across many iterations that carried state makes planning slower every iteration.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
