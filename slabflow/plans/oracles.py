@@ -65,6 +65,13 @@ f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY card_url ORDER BY
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "attach_image_bytes": """
+        WITH u AS (SELECT DISTINCT image_url FROM cards WHERE image_url <> ''),
+        f AS (SELECT image_url, count(DISTINCT fetched_at) AS n_fetches,
+                arg_max(body, fetched_at) FILTER (WHERE status = 200 AND octet_length(body) > 0) AS image_bytes
+              FROM image_fetches GROUP BY image_url)
+        SELECT u.image_url, f.image_bytes, CAST(coalesce(f.n_fetches, 0) AS BIGINT) AS n_fetches
+        FROM u LEFT JOIN f USING (image_url)""",
     "photo_reuse_report": """
         WITH u AS (
           SELECT image_url, arg_max(sha256(body), fetched_at) AS content_hash,
