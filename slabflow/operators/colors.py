@@ -84,18 +84,25 @@ def image_colors(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
     return label_dominant(image_summaries(fetches, profile), profile)
 
 
-def colors_for_urls(urls: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def colors_for_urls(urls: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                    bodies: DataFrame | None = None) -> DataFrame:
     """Image colour labels, decoding only photos whose URL is in ``urls`` (image_url).
 
     The semi-join runs on the narrow fetch columns before any body is shuffled, so
-    photos of cards that already have a colour are never moved or decoded.
+    photos of cards that already have a colour are never moved or decoded. ``bodies``
+    may pass already chosen (image_url, body) rows to decode from instead.
     """
     wanted = urls.select("image_url").filter(F.col("image_url") != "").distinct()
+    if bodies is not None:
+        chosen = bodies.join(wanted, "image_url", "left_semi")
+        return label_dominant(decode_summaries(chosen, profile.image_size), profile).select(
+            "image_url", F.col("label").alias("image_color"))
     needed = fetches.select("image_url", "status", "body", "fetched_at").join(wanted, "image_url", "left_semi")
     return image_colors(needed, profile).select("image_url", F.col("label").alias("image_color"))
 
 
-def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE,
+               bodies: DataFrame | None = None) -> DataFrame:
     """Add ``name_color``, ``color`` and ``color_source`` to rows with name and image_url.
 
     A colour from the name is never replaced; otherwise the photo's label is used when
@@ -103,7 +110,7 @@ def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PRO
     """
     named = df.withColumn("name_color", classify_color("name", profile))
     uncolored = named.filter((F.col("name_color") == "") & (F.col("image_url") != ""))
-    colors = colors_for_urls(uncolored, fetches, profile)
+    colors = colors_for_urls(uncolored, fetches, profile, bodies)
     joined = named.join(colors, "image_url", "left")
     from_image = (F.col("name_color") == "") & (F.col("image_url") != "") & F.col("image_color").isNotNull()
     return joined.withColumns({

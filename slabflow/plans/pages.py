@@ -186,12 +186,14 @@ def build_catalog_from(pages: DataFrame, listings: DataFrame, fetches: DataFrame
     # One row per link, used three times below (colours, photo URLs, bytes): materialize
     # it once instead of recomputing the crawl-order sort and the per-link reduction.
     cleaned = checkpoint(card_ops.catalog_columns(firsts, run_ts, profile).drop("color"))
-    colored = colors.fill_color(cleaned, fetches, profile)
     if not with_bytes:
-        return colored.select(*[c for c in BUILD_COLUMNS if c != "image_bytes"])
-    bodies = colors.chosen_bodies(
-        fetches.select("image_url", "status", "body", "fetched_at")
-        .join(colored.select("image_url").filter(F.col("image_url") != "").distinct(), "image_url", "left_semi"))
+        return colors.fill_color(cleaned, fetches, profile).select(*[c for c in BUILD_COLUMNS if c != "image_bytes"])
+    # The chosen body of every catalog photo, shuffled once and materialized: it feeds
+    # both the decoding of photos of uncoloured rows and the bytes attached to rows.
+    urls = cleaned.select("image_url").filter(F.col("image_url") != "").distinct()
+    bodies = checkpoint(colors.chosen_bodies(
+        fetches.select("image_url", "status", "body", "fetched_at").join(urls, "image_url", "left_semi")))
+    colored = colors.fill_color(cleaned, fetches, profile, bodies)
     return (
         colored.join(bodies, "image_url", "left")
         .withColumn("image_bytes", F.when(F.col("image_url") != "", F.col("body")))
