@@ -45,9 +45,9 @@ def select_columns(df: DataFrame, order: Sequence[str] = CATALOG_COLUMNS, drop:
 def cast_columns(df: DataFrame, types: Mapping[str, str] = CATALOG_TYPES, strict: bool = True) -> DataFrame:
     """Cast columns by a type map.
 
-    strict: every mapped column must exist and every value must cast (ANSI cast, which
-    fails the job on bad text). Otherwise absent columns are skipped (never added) and
-    bad values become NULL.
+    strict: every mapped column must exist and every non-NULL value must cast; text that
+    does not fails the job with an error naming the column. Otherwise absent columns are
+    skipped (never added) and bad values become NULL.
     """
     if strict:
         require_columns(df, list(types))
@@ -56,7 +56,13 @@ def cast_columns(df: DataFrame, types: Mapping[str, str] = CATALOG_TYPES, strict
         if name not in df.columns:
             continue
         c = F.col(name)
-        casts[name] = c.cast(type_name) if strict else c.try_cast(type_name)
+        cast = c.try_cast(type_name)
+        if strict:
+            # Fails the job on text that does not cast, whatever the session's ANSI setting.
+            cast = F.when(c.isNotNull() & cast.isNull(),
+                          F.raise_error(F.concat(F.lit(f"cannot cast {name} to {type_name}: "), c.cast("string")))
+                          ).otherwise(cast)
+        casts[name] = cast
     return df.withColumns(casts)
 
 

@@ -89,6 +89,11 @@ def test_csv_missing_file_and_strict_cast(spark):
     assert tables.cast_columns(text, {"price": "double"}, strict=False).first().price is None
     with pytest.raises(tables.MissingColumnsError):
         tables.cast_columns(text, {"price": "double", "name": "string"}, strict=True)
+    with pytest.raises(Exception, match="cannot cast price"):
+        tables.cast_columns(text, {"price": "double"}, strict=True).collect()
+    ok = spark.createDataFrame([("1.5",), ("NaN",), (None,)], "price STRING")
+    got = [r.price for r in tables.cast_columns(ok, {"price": "double"}, strict=True).collect()]
+    assert got[0] == 1.5 and got[1] != got[1] and got[2] is None
 
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
