@@ -1,13 +1,11 @@
 """Upserts, IDs, the three-table split, CSV round trips and the relational sink."""
 
 import datetime as dt
-import math
 import re
 import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from slabflow.operators import tables
 from slabflow.profile import CATALOG_COLUMNS, CATALOG_TYPES
