@@ -47,3 +47,21 @@ def test_dedup_is_idempotent(spark, data_dir):
     twice = dedup_first(kept, listings)
     assert sorted(r[:4] for r in once.collect()) == sorted(r[:4] for r in twice.collect())
     assert twice.filter(F.col("n_rows") != 1).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from slabflow.operators.colors import image_colors
+    from slabflow.session import read_table
+    from tests.conftest import rows_of
+    d = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            cards, listings = read_table(spark, d, "cards"), read_table(spark, d, "listings")
+            results.append((rows_of(catalog_from_cards(cards, listings)), rows_of(dedup_first(cards, listings)),
+                            rows_of(image_colors(read_table(spark, d, "image_fetches")))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
