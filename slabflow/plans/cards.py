@@ -120,6 +120,7 @@ def colored_catalog(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_
 
 
 def catalog_with_image_colors(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The cards catalog's colours with their source: the name, the photo, or none."""
     return colored_catalog(spark, tables_dir, profile=profile).select(
         "seq", "card_url", "name", "image_url", "color", "color_source")
 
@@ -131,10 +132,12 @@ def control_totals(spark: SparkSession, tables_dir: str, profile: Profile = DEFA
 
 
 def duplicate_cards_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card links held by two or more cards, with their spread over listings and pages."""
     return reports.duplicate_cards_report(read_table(spark, tables_dir, "cards"), _listings(spark, tables_dir))
 
 
 def color_source_breakdown(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Catalog rows per colour and colour source, with their share."""
     return reports.color_source_breakdown(colored_catalog(spark, tables_dir, profile=profile))
 
 
