@@ -65,3 +65,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_hot_link_on_a_third_of_rows(spark):
+    # Made-up crawl: every third card links to one promoted product, on one shared origin.
+    rows = [(k // 300, k % 300 // 30 + 1, k % 30, f"n{k}", "$1", "", "", "/promo" if k % 3 == 0 else f"/p/{k}", "")
+            for k in range(9000)]
+    listings = spark.createDataFrame([(i, "https://www.s.example.com") for i in range(30)],
+                                     "listing_id BIGINT, origin STRING")
+    cards = _cards(spark, rows).repartition(13)
+    dd = {r.card_url: (r.listing_id, r.page_no, r.item_pos, r.n_rows) for r in dedup_first(cards, listings).collect()}
+    assert dd["https://www.s.example.com/promo"] == (0, 1, 0, 3000)
+    assert sum(v[3] for v in dd.values()) == 9000
+    cat = catalog_from_cards(cards, listings)
+    promo = cat.filter(F.col("card_url") == "https://www.s.example.com/promo").collect()
+    assert [(r.seq, r.name) for r in promo] == [(0, "n0")]
+    assert cat.count() == 1 + 6000
