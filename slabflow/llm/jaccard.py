@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 
 from slabflow.llm.components import connected_components
 from slabflow.llm.words import sets_by_row
-from slabflow.session import checkpoint, ship_package
+from slabflow.session import checkpoint, materialize, ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 # A group's hubs are its smallest ids after an exclusive or with each of these.
 HUB_MASKS = (0, 0x5555555555555555, 0x3C6EF372FE94F82B)
 TILE_ROWS = 1500
-FREQUENT_SHINGLES = 1 << 17
+FREQUENT_SHINGLES = 1 << 19
+FILTER_BITS = 26
 
 
 def linked(overlap, left, right, percent: int):
@@ -59,7 +60,7 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         every = np.sort(np.concatenate([*sets, np.empty(0, np.uint64)]))
         starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[:len(every)])
         values, counts = every[starts], np.diff(np.append(starts, len(every)))
-        often = counts >= max(8, len(sets) // 500)
+        often = counts > 1
         yield pa.RecordBatch.from_arrays([_long(values[often]), pa.array(counts[often], pa.int64())], ["shingle", "n"])
 
 
@@ -103,13 +104,31 @@ def _bitmap(own: np.ndarray) -> np.ndarray:
     return np.packbits(flags, bitorder="little")
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that marks the hashes of ``ids``; other ids may share a mark."""
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS)
+    words = (ids.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas())
+    marks = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marks
+
+
+def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray, whole: bool) -> Iterator[pa.RecordBatch]:
+    """The sorted set of each wanted document, or only its bitmap."""
     for batch in batches:
+        place = batch.column(2).to_numpy()
+        batch = batch.filter(pa.array((wanted[place >> 6] >> (place & 63) & 1).astype(bool)))
         own = list(sets_by_row(batch.column(1), words))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in own], pa.int64()),
-             pa.array([_bitmap(s).tobytes() for s in own], pa.binary()),
-             pa.array([s.tobytes() for s in own], pa.binary())], ["id", "n", "bitmap", "shingles"])
+        body = [(s if whole else _bitmap(s)).tobytes() for s in own]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in own], pa.int64()), pa.array(body, pa.binary())], ["id", "n", "body"])
+
+
+def document_sets(rows: DataFrame, ids: DataFrame, words: int, whole: bool) -> DataFrame:
+    """(id, n, body) of the documents with one of ``ids``, and perhaps of a few others."""
+    wanted = id_filter(ids)
+    placed = rows.select("id", "text", F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS).alias("place"))
+    return materialize(placed.mapInArrow(lambda it: _sets(it, words, wanted, whole), "id BIGINT, n BIGINT, body BINARY"))
 
 
 def overlap_bound(left: np.ndarray, right: np.ndarray, n_left: int, n_right: np.ndarray) -> np.ndarray:
@@ -147,23 +166,33 @@ def _tile_pairs(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
 
 
-def _exact(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b, set of a, set of b) that reach the threshold."""
+def _passing(batches: Iterator[pa.RecordBatch], percent: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose sets reach the threshold, or whose bitmaps allow it."""
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column(2), batch.column(3)):
+        for m, n, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            keep.append(bool(linked(int((y[at] == x).sum()), len(x), len(y), percent)))
+            if whole:
+                overlap = int((y[np.minimum(np.searchsorted(y, x), n - 1)] == x).sum())
+            else:
+                width = min(len(x), len(y))
+                overlap = min(m, n, int(overlap_bound(fold(x, width), fold(y, width), m, n)))
+            keep.append(bool(linked(overlap, m, n, percent)))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sets reach the threshold."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-            .mapInArrow(lambda it: _exact(it, percent), "a BIGINT, b BIGINT"))
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, whole: bool) -> DataFrame:
+    left = sets.select(F.col("id").alias("a"), F.col("n").alias("m"), F.col("body").alias("x"))
+    right = sets.select(F.col("id").alias("b"), "n", F.col("body").alias("y"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "m", "n", "x", "y")
+            .mapInArrow(lambda it: _passing(it, percent, whole), "a BIGINT, b BIGINT"))
+
+
+def exact_links(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold."""
+    pairs = checkpoint(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    return checkpoint(_filtered(pairs, document_sets(rows, ids, words, True), percent, True))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -179,31 +208,31 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(spark)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     frequent = frequent_shingles(rows.select("text"), words)
-    profiles = checkpoint(rows.mapInArrow(lambda it: _profiles(it, words, percent, frequent),
+    profiles = materialize(rows.mapInArrow(lambda it: _profiles(it, words, percent, frequent),
                                           "id BIGINT, n BIGINT, digest1 BIGINT, digest2 BIGINT, tried ARRAY<BIGINT>"))
     digest = ["n", "digest1", "digest2"]
     first = profiles.where("n > 0").groupBy(*digest).agg(F.min("id").alias("head"))
-    members = checkpoint(profiles.drop("tried").join(first, digest, "left")
+    members = materialize(profiles.drop("tried").join(first, digest, "left")
                          .select("id", "n", F.coalesce("head", "id").alias("head")))
     heads = members.where("id = head AND n > 0").select("id").distinct()
 
-    tried = (profiles.join(heads, "id", "left_semi").dropDuplicates(["id"])
+    tried = (profiles.select("id", "n", "tried").join(heads, "id", "left_semi").dropDuplicates(["id"])
              .select("id", "n", F.explode("tried").alias("shingle")))
-    hubs = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)).alias(f"hub{k}") for k, m in enumerate(HUB_MASKS)]
-    hashed = [F.xxhash64("id", F.lit(k)) for k in (1, 2)]
-    shared = (tried.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), *hubs, *[F.bit_xor(h).alias(f"who{k}") for k, h in enumerate(hashed)])
-              .where("held > 1"))
+    # Most shingles are found once, so they are counted before anything else moves with them.
+    common = tried.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("shingle")
+    held = materialize(tried.join(common, "shingle"))
+    hub_names = [f"hub{k}" for k in range(len(HUB_MASKS))]
+    hubs = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)).alias(h) for h, m in zip(hub_names, HUB_MASKS)]
     # Neighbouring shingles of one passage are held by the same documents: one of them is enough.
-    shared = shared.groupBy("held", "who0", "who1", *[f"hub{k}" for k in range(len(HUB_MASKS))]).agg(F.min("shingle").alias("shingle"))
-    groups = checkpoint(tried.join(shared.drop("held", "who0", "who1"), "shingle"))
+    who = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"who{k}") for k in (1, 2)]
+    shared = (held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), *hubs, *who)
+              .groupBy("held", "who1", "who2", *hub_names).agg(F.min("shingle").alias("shingle")).drop("held", "who1", "who2"))
+    groups = materialize(held.join(shared, "shingle"))
 
-    sets = checkpoint(rows.join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-                      .mapInArrow(lambda it: _sets(it, words),
-                                  "id BIGINT, n BIGINT, bitmap BINARY, shingles BINARY"))
-    hub_names = [f"hub{k}" for k in range(len(HUB_MASKS))]
+    bitmaps = document_sets(rows, groups.select("id"), words, False)
     stars = (groups.select("id", F.explode(F.array(*hub_names)).alias("hub")).where("id <> hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    star_links = checkpoint(_verified(stars, sets, percent))
+    star_links = exact_links(rows, _filtered(stars, bitmaps, percent, False), words, percent)
     joined = connected_components(star_links)
 
     # Each pair with a hub has been compared, so only the other members meet.
@@ -219,10 +248,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other")
     cut = (tiles.join(apart, ["shingle", "band"]).select("*", block.alias("block"), other)
            .select("shingle", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "n", "part")
-           .join(sets.select("id", "bitmap"), "id"))
+           .join(bitmaps.select("id", F.col("body").alias("bitmap")), "id"))
     crossing = (cut.groupBy("shingle", "band", "i", "j")
                 .applyInArrow(lambda tile: _tile_pairs(tile, percent), "a BIGINT, b BIGINT").distinct())
-    more_links = _verified(crossing, sets, percent)
+    more_links = exact_links(rows, crossing, words, percent)
     components = connected_components(star_links.unionByName(more_links))
     return (members.join(components.withColumnRenamed("id", "head"), "head", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
