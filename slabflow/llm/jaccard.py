@@ -71,8 +71,8 @@ def frequent_shingles(texts: DataFrame, words: int = SHINGLE_WORDS, most: int =
     the bound on this table, which each task receives, affects speed and nothing else.
     """
     found = (texts.mapInArrow(lambda it: _frequent(it, words), "shingle BIGINT, n BIGINT")
-             .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).toPandas())
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+             .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow())
+    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], words: int, percent: int,
@@ -108,9 +108,9 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that marks the hashes of ``ids``; other ids may share a mark."""
     place = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS)
     words = (ids.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow())
     marks = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return marks
 
 

@@ -27,7 +27,7 @@ from slabflow.session import checkpoint, ship_package, work_dir
 END_ID = 1
 SHARD_BYTES = 64 << 20
 FILE_TOKENS = 1 << 22
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 _MAGIC = b"TOKWAVE1"
 
 
@@ -55,16 +55,18 @@ class WordEncoder:
         order = np.flatnonzero(found)[np.argsort(words[found], kind="stable")]
         order = order[np.concatenate([[True], words[order[1:]] != words[order[:-1]]])]
         body = data.tobytes()
-        texts = [body[p:p + 64].split(None, 1)[0] for p in places[order].tolist()]
-        for k, text in enumerate(texts):
-            if len(text) > 60:  # may go on beyond the 64 bytes looked at
-                texts[k] = body[places[order[k]]:].split(None, 1)[0]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
+        # A word ends at white space, or where the next text begins.
+        limits = np.append(places[1:], len(body))
+        texts = [body[p:q].rstrip() for p, q in zip(places[order].tolist(), limits[order].tolist())]
+        ids = []
+        for k in range(0, len(texts), 5000):  # the library's results are large, so few are held at once
+            several = [t.decode("utf-8", "replace") for t in texts[k:k + 5000]]
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(several, add_special_tokens=False)]
         lengths = np.array([len(i) for i in ids], np.int64)
         new = np.arange(len(self.lengths), len(self.lengths) + len(ids))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, np.fromiter((x for i in ids for x in i), np.uint32, int(lengths.sum()))])
+        self.pool = np.concatenate([self.pool, *ids])
         known = np.concatenate([self.known, words[order]])
         by = np.argsort(known, kind="stable")
         self.known, self.at = known[by], np.concatenate([self.at, new])[by]

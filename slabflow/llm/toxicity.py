@@ -150,28 +150,29 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
               .join(F.broadcast(chosen), "id"))  # bounded by training_rows
     counts = (sample.select("text", "label").mapInArrow(_class_counts, "feature BIGINT, clean BIGINT, toxic BIGINT")
-              .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+              .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     weights = np.zeros(1 << FEATURE_BITS)
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel(weights, {0: -10.0, 1: 10.0}.get(next(iter(totals), 0)))
-    clean, toxic = counts["clean"].to_numpy(float), counts["toxic"].to_numpy(float)
+    clean, toxic = (counts.column(c).to_numpy().astype(float) for c in ("clean", "toxic"))
     p, q = (toxic + 1) / (totals[1] + 2), (clean + 1) / (totals[0] + 2)
     both = (toxic + clean + 1) / (totals[0] + totals[1] + 2)
     deviations = np.abs(p - q) / np.sqrt(both * (1 - both) * (1 / totals[0] + 1 / totals[1]))
     telling = (deviations >= MIN_DEVIATIONS) & (toxic + clean >= MIN_DOCUMENTS)
     best = np.flatnonzero(telling)[np.argsort(-deviations[telling], kind="stable")][:KEPT_FEATURES]
-    features = counts["feature"].to_numpy()[best]
+    features = counts.column("feature").to_numpy()[best]
     ratios = (np.log(p / q))[best]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
     wanted[features] = True
-    examples = sample.mapInArrow(lambda it: _examples(it, wanted), "id BIGINT, label INT, features ARRAY<BIGINT>").toPandas()
+    examples = sample.mapInArrow(lambda it: _examples(it, wanted), "id BIGINT, label INT, features ARRAY<BIGINT>").toArrow().combine_chunks()
     place = np.zeros(1 << FEATURE_BITS, np.int64)
     place[features] = np.arange(len(features))
-    lengths = examples["features"].map(len).to_numpy(np.int64)
-    columns = place[np.concatenate([*examples["features"].to_numpy(), np.empty(0, np.int64)]).astype(np.int64)]
-    rows = np.repeat(np.arange(len(examples)), lengths)
-    fitted, bias = fit_logistic(rows, ratios[columns], columns, examples["label"].to_numpy(float), len(features))
+    held = examples.column("features").combine_chunks()
+    columns = place[held.flatten().to_numpy()]
+    rows = np.repeat(np.arange(len(examples)), held.value_lengths().to_numpy())
+    targets = examples.column("label").to_numpy().astype(float)
+    fitted, bias = fit_logistic(rows, ratios[columns], columns, targets, len(features))
     weights[features] = fitted * ratios
     return ToxicityModel(weights, bias)
 

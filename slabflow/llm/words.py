@@ -3,7 +3,7 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
 carriage return, with the letters A-Z lower-cased. Its 64-bit hash is a polynomial over
 the UTF-8 bytes, so all words of many texts are hashed at once, without a Python loop over
-words. Texts are taken in slices of a few megabytes; one longer text forms its own slice.
+words. Texts are taken in slices of a megabyte; one longer text forms its own slice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACES = (9, 10, 11, 12, 13, 32)
