@@ -45,7 +45,12 @@ def predict_colors(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def learned_color_from_name(colored: DataFrame) -> DataFrame:
-    """Predicted colours for rows of a coloured catalog (``color_source`` 'none')."""
-    model = fit_color_model(colored.filter(F.col("color_source") != "none"))
+    """Predicted colours for rows of a coloured catalog (``color_source`` 'none').
+
+    Without any coloured row there is nothing to learn from, and no row is returned.
+    """
+    known = colored.filter(F.col("color_source") != "none")
     todo = colored.filter(F.col("color_source") == "none").select("seq", "card_url", "name", "image_url")
+    if known.filter(F.col("color") != "").isEmpty():
+        return todo.select("seq", "card_url", "name", F.lit("").alias("predicted_color"), F.lit(0.0).alias("probability")).limit(0)
     return predict_colors(model, todo).select("seq", "card_url", "name", "predicted_color", "probability")

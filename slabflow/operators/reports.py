@@ -29,9 +29,7 @@ def control_totals(cards: DataFrame, listings: DataFrame, catalog: DataFrame) ->
         F.count_if(F.col("color") == "").alias("no_color_image"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
         F.count_if(F.col("availability").isNull()).alias("null_availability"),
-        # try_cast: a digits-only text can exceed DECIMAL(12,2); such a price is skipped
-        # like a NULL instead of failing the whole report.
-        F.coalesce(F.sum(F.col("price").try_cast("decimal(12,2)")), F.lit(0)).cast("decimal(22,2)").alias("price_sum"),
+        F.coalesce(F.sum(F.col("price").cast("decimal(22,2)")), F.lit(0)).cast("decimal(22,2)").alias("price_sum"),
     )
     # Both sides are single aggregated rows, joined on a constant key.
     one = F.lit(1).alias("_one")
@@ -106,11 +104,11 @@ def split_integrity_check(main: DataFrame, details: DataFrame, images: DataFrame
 
 def orphan_objects(objects: DataFrame, images: DataFrame, link_prefix: str, key_prefix: str = "images/") -> DataFrame:
     """Stored photo objects under ``key_prefix`` that no stored image link points to."""
-    linked = images.select(F.col("image_link")).filter(F.col("image_link").startswith(link_prefix)).select(
-        F.substring(F.col("image_link"), len(link_prefix) + 1, 1 << 20).alias("object_key"))
+    linked = images.select("image_link")
     return (
         objects.filter(F.col("object_key").startswith(key_prefix))
-        .join(linked, "object_key", "left_anti")
+        .withColumn("image_link", F.concat(F.lit(link_prefix), F.col("object_key")))
+        .join(linked, "image_link", "left_anti")
         .select("object_key", "size_bytes", "last_modified")
     )
 

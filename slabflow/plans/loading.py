@@ -93,8 +93,11 @@ def load_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def load_catalog_csv(spark: SparkSession, csv_path: str, stored: Mapping[str, DataFrame], out_dir: str,
                      profile: Profile = DEFAULT_PROFILE) -> dict[str, DataFrame]:
-    """Load a processed-catalog CSV hand-over file (display headers) into the tables."""
-    rows = read_csv_file(spark, csv_path, CATALOG_TYPES, profile, strict=False)
+    """Load a processed-catalog CSV hand-over file (display headers) into the tables.
+
+    A value that does not fit its column's type is an error, not a NULL.
+    """
+    rows = read_csv_file(spark, csv_path, CATALOG_TYPES, profile, strict=True)
     return load_rows(rows, stored, out_dir, profile)
 
 

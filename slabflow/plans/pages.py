@@ -3,6 +3,7 @@ positions, crawl reports, and the full catalog build of one crawl run."""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,26 @@ def expand_pages(spark: SparkSession, tables_dir: str, max_pages: int = 5) -> Da
     return fetch.expand_pages(read_table(spark, tables_dir, "listings"), max_pages)
 
 
-def fetch_pages(spark: SparkSession, tables_dir: str, max_pages: int = 5,
+def fetch_pages(spark: SparkSession, tables_dir: str, max_pages: int | None = None,
                 fetcher: Callable | None = None) -> DataFrame:
-    """Fetch the first pages of every listing once each: status and body.
+    """Fetch the pages of every listing once each: status and body.
 
-    With a ``fetcher`` the pages are fetched live; without one the stored crawl answers
-    (latest stored fetch, request error when never stored).
+    With a ``fetcher`` pages 1 to ``max_pages`` are fetched live. Without one the stored
+    crawl answers with its latest fetch: for pages 1 to ``max_pages``, a request error when
+    never stored, or by default for the first page and every stored page.
     """
-    urls = fetch.expand_pages(read_table(spark, tables_dir, "listings"), max_pages)
+    listings = read_table(spark, tables_dir, "listings")
     if fetcher is not None:
-        return fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html")
-    return fetch.replay_pages(urls, _pages(spark, tables_dir))
+        if max_pages is None:
+            raise ValueError("a live fetch needs max_pages")
+        return fetch.fetch_urls(fetch.expand_pages(listings, max_pages), fetcher).withColumnRenamed("body", "html")
+    stored = _pages(spark, tables_dir)
+    if max_pages is not None:
+        return fetch.replay_pages(fetch.expand_pages(listings, max_pages), stored)
+    numbers = stored.select("listing_id", "page_no").unionByName(listings.select("listing_id", F.lit(1).alias("page_no"))).distinct()
+    urls = listings.select("listing_id", "base_url").join(numbers, "listing_id").select(
+        "listing_id", "page_no", fetch.page_url("base_url", "page_no").alias("url"))
+    return fetch.replay_pages(urls, stored)
 
 
 def fetch_images(spark: SparkSession, tables_dir: str, fetcher: Callable | None = None) -> DataFrame:
@@ -103,13 +113,15 @@ def paginate_by_waves(spark: SparkSession, tables_dir: str, sel: Selectors = DEF
 
 
 def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | None = None,
-                   max_pages: int = 200, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+                   max_pages: int | None = None, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
     """Crawl listings wave by wave: wave n fetches page n only for listings still active.
 
     A listing stops before a page that fails or has no items and after a page whose item
     count differs from the previous page's. With a ``fetcher`` each wave fetches and
     parses only that wave's pages, materialized each wave (a checkpoint, and a freshly
-    written table every eighth wave); without one the stored crawl answers and is parsed once. The result holds the kept pages' items with the wave that kept them.
+    written table every eighth wave); without one the stored crawl answers and is parsed once. The result
+    holds the kept pages' items with the wave that kept them. A live crawl goes on until no
+    listing is active; with ``max_pages``, listings active beyond it are an error.
     """
     listings = read_table(spark, tables_dir, "listings").select("listing_id", "base_url")
     stored = _pages(spark, tables_dir)
@@ -117,7 +129,11 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
         return _replay_waves(listings, stored, sel)
     active = listings.withColumn("prev_items", F.lit(None).cast("int"))
     kept_parts: list[DataFrame] = []
-    for wave in range(1, max_pages + 1):
+    for wave in itertools.count(1):
+        if max_pages is not None and wave > max_pages:
+            if not active.isEmpty():
+                raise RuntimeError(f"listings still have pages after page {max_pages}")
+            break
         urls = fetch.expand_pages(active, wave, wave).join(active.select("listing_id", "prev_items"), "listing_id")
         # Fetched once per wave: the responses feed both the parse and the join below.
         fetched = materialize_step(fetch.fetch_urls(urls, fetcher).withColumnRenamed("body", "html"), wave,

@@ -10,6 +10,7 @@ under the same key.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -74,8 +75,11 @@ def _write_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore, max_at
                     if parent not in made_dirs:
                         fs.create_dir(parent, recursive=True)
                         made_dirs.add(parent)
-                    with fs.open_output_stream(path) as out:
+                    # Moved once complete: a stopped write never looks like a stored object.
+                    temporary = f"{parent}/.{uuid.uuid4().hex}.part"
+                    with fs.open_output_stream(temporary) as out:
                         out.write(body)
+                    fs.move(temporary, path)
                     status = "written"
                     break
                 except (OSError, pa.ArrowException):

@@ -8,16 +8,18 @@ which is a plain join, so crawls can be re-run and tested without a network.
 
 from __future__ import annotations
 
+import contextlib
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slabflow.session import ship_package
+from slabflow.session import ship_package, shuffle_partitions
 
 
 def expand_pages(listings: DataFrame, max_pages: int = 5, first_page: int = 1) -> DataFrame:
@@ -29,9 +31,12 @@ def expand_pages(listings: DataFrame, max_pages: int = 5, first_page: int = 1) -
         "listing_id", "base_url",
         F.explode(F.sequence(F.lit(first_page), F.lit(max_pages))).alias("page_no"),
     )
-    url = F.when(F.col("page_no") == 1, F.col("base_url")).otherwise(
-        F.concat(F.col("base_url"), F.lit("/"), F.col("page_no").cast("string")))
-    return pages.select("listing_id", F.col("page_no").cast("int").alias("page_no"), url.alias("url"))
+    return pages.select("listing_id", F.col("page_no").cast("int").alias("page_no"), page_url("base_url", "page_no").alias("url"))
+
+
+def page_url(base_url: str, page_no: str) -> Column:
+    return F.when(F.col(page_no) == 1, F.col(base_url)).otherwise(
+        F.concat(F.col(base_url), F.lit("/"), F.col(page_no).cast("string")))
 
 
 @dataclass(frozen=True)
@@ -43,13 +48,15 @@ class HttpFetcher:
     binary: bool = False
 
     def __call__(self, url: str) -> tuple[int | None, bytes | str | None]:
-        request = urllib.request.Request(url, headers=dict(self.headers))
         try:
+            request = urllib.request.Request(url, headers=dict(self.headers))
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
                 status, data = response.status, response.read()
         except urllib.error.HTTPError as err:
-            status, data = err.code, err.read()
-        except (urllib.error.URLError, OSError, ValueError):
+            status, data = err.code, b""
+            with contextlib.suppress(OSError, http.client.HTTPException):
+                data = err.read()
+        except (OSError, ValueError, http.client.HTTPException):
             return None, None
         if self.binary:
             return status, data
@@ -70,17 +77,18 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch], fetcher: Callable, binary:
 
 
 def fetch_urls(urls: DataFrame, fetcher: Callable | None = None, binary: bool = False,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, tasks_per_host: int = 8) -> DataFrame:
     """Fetch every ``url`` once; adds ``status`` and ``body`` (text, or bytes if binary).
 
-    Rows are hash-partitioned by host so that one task serves one host's requests at a
-    time; ``partitions`` bounds how many tasks (and so connections) run at once.
+    A host's URLs are dealt over up to ``tasks_per_host`` tasks, each with one request at a
+    time; ``partitions`` sets how many tasks there are in all.
     """
     ship_package(urls.sparkSession)
     fetcher = fetcher or HttpFetcher(binary=binary)
     keep = list(urls.columns)
     host = F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1)
-    spread = urls.repartition(partitions, host) if partitions else urls.repartition(host)
+    share = F.pmod(F.xxhash64("url"), F.lit(tasks_per_host))
+    spread = urls.repartition(partitions or shuffle_partitions(urls.sparkSession), host, share)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema.fields)
     schema += f", status INT, body {'BINARY' if binary else 'STRING'}"
     return spread.mapInArrow(lambda it: _fetch_batches(it, fetcher, binary, keep), schema)

@@ -123,6 +123,18 @@ class _TreeBuilder(HTMLParser):
                     raise _ContainerFound
                 return
 
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i):  # a comment in HTML, whatever stands in it
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
+    def handle_comment(self, data):
+        node = self.stack[-1][1] if self.stack else None
+        if node is not None:
+            node.children.append("")  # text after a comment is a text node of its own
+
+    handle_pi = handle_comment
+
     def handle_data(self, data):
         node = self.stack[-1][1] if self.stack else None
         if node is None:

@@ -102,6 +102,8 @@ def decode_png(data: bytes | None) -> tuple[np.ndarray, bool] | None:
                     return None
                 header = struct.unpack(">IIBBBBB", body)
             elif ctype == b"PLTE":
+                if length % 3:
+                    return None
                 palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
             elif ctype == b"tRNS":
                 trns = body
