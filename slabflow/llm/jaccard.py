@@ -96,8 +96,11 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int, percent: int,
 
 
 def _bitmap(own: np.ndarray) -> np.ndarray:
-    """The set hashed into a power of two of bits, at least twice its size."""
-    bits = 1 << max(6, math.ceil(math.log2(2 * len(own) + 1)))
+    """The set hashed into a power of two of bits, at least eight times its size.
+
+    Elements of one side alone then seldom hide behind a shared bit, and the bound is close.
+    """
+    bits = 1 << max(6, math.ceil(math.log2(8 * len(own) + 1)))
     at = (own >> np.uint64(20)) & np.uint64(bits - 1)
     flags = np.zeros(bits, np.uint8)
     flags[at.astype(np.int64)] = 1
