@@ -113,6 +113,19 @@ def orphan_objects(objects: DataFrame, images: DataFrame, link_prefix: str, key_
     )
 
 
+def stale_listing_report(listings: DataFrame, stored_pages: DataFrame) -> DataFrame:
+    """Listings without a page fetched on the latest crawl day, and how many days they lag.
+
+    The latest day is that of the newest page of any listing. A listing without stored
+    pages is reported with NULL times.
+    """
+    newest = stored_pages.groupBy("listing_id").agg(F.max("fetched_at").alias("last_fetched"))
+    latest_day = stored_pages.agg(F.max("fetched_at").cast("date")).first()[0]
+    behind = F.datediff(F.lit(latest_day).cast("date"), F.col("last_fetched").cast("date"))
+    return (listings.select("listing_id", "base_url").join(newest, "listing_id", "left")
+            .withColumn("days_behind", behind).where("days_behind IS NULL OR days_behind > 0"))
+
+
 def price_changes_between_runs(rows: DataFrame) -> DataFrame:
     """Each link's price per run next to its price in the previous run it appeared in.
 

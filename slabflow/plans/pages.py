@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabflow.operators import cards as card_ops
-from slabflow.operators import colors, pagination
+from slabflow.operators import colors, pagination, reports
 from slabflow.operators.cards import CARD_KEY
 from slabflow.profile import DEFAULT_PROFILE, DEFAULT_RUN_TS, Profile
 from slabflow.session import checkpoint, materialize_step, read_table
@@ -106,6 +106,11 @@ def listing_crawl_report(spark: SparkSession, tables_dir: str, sel: Selectors =
     return pagination.listing_crawl_report(read_table(spark, tables_dir, "listings"), counts)
 
 
+def stale_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose stored pages are all older than the latest crawl day."""
+    return reports.stale_listing_report(read_table(spark, tables_dir, "listings"), _pages(spark, tables_dir))
+
+
 def paginate_by_waves(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
     """The stored pages walked one page number per wave, with the wave that kept each page."""
     counts = pagination.page_item_counts(_pages(spark, tables_dir), sel)
