@@ -1,11 +1,9 @@
 """Photo colours: the body chosen per image URL, its pixels, its dominant pixel, palette
 names, and filling name-less card colours from photos.
 
-Plan shape: usable fetches are hash-partitioned by URL once, a grouped ``max_by`` picks
-the latest usable body per URL in the same stage, and decoding runs once per URL in
-Python workers over those partitions; everything after that is built-in expressions and
-equi-joins. A photo is fetched at most once per delivery, so no URL carries a large
-share of the fetch rows.
+Plan shape: photos are decoded where the fetch log is read, and only the small results are
+grouped by URL, so no photo bytes cross a shuffle for a colour. Everything after that is
+built-in expressions and equi-joins.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from slabflow.functions.text import classify_color
 from slabflow.operators.cards import CARD_KEY, distinct_cards
 from slabflow.profile import DEFAULT_PROFILE, Profile
 from slabflow.session import spread_by
-from slabflow.sources.images import decode_distinct_colors, decode_pixels, decode_summaries
+from slabflow.sources.images import decode_latest, distinct_colors, pixel_table, summaries
 
 
 def usable_fetch(fetches: DataFrame) -> DataFrame:
@@ -55,12 +53,12 @@ def attach_image_bytes(cards: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def image_pixels(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    return decode_pixels(chosen_bodies(fetches), profile.image_size)
+    return pixel_table(decode_latest(usable_fetch(fetches), profile.image_size, whole=True))
 
 
 def image_summaries(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One row per URL with a usable fetch: decoded or not, and its dominant pixel."""
-    return decode_summaries(chosen_bodies(fetches), profile.image_size)
+    return summaries(decode_latest(usable_fetch(fetches), profile.image_size))
 
 
 def dominant_color(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -70,55 +68,39 @@ def dominant_color(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
 
 def nearest_color(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Every distinct RGB value of the decoded photos with its nearest palette label."""
-    colors = decode_distinct_colors(chosen_bodies(fetches), profile.image_size).distinct()
+    colors = distinct_colors(decode_latest(usable_fetch(fetches), profile.image_size, whole=True))
     best = nearest_anchor("r", "g", "b", profile)
     return colors.select("r", "g", "b", best["label"].alias("label"), best["dist"].alias("dist"))
 
 
-def label_dominant(summaries: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def label_dominant(photos: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     best = nearest_anchor("r", "g", "b", profile)
-    return summaries.filter("decoded").select("image_url", "r", "g", "b", best["label"].alias("label"))
+    return photos.filter("decoded").select("image_url", "r", "g", "b", best["label"].alias("label"))
 
 
 def image_colors(fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     return label_dominant(image_summaries(fetches, profile), profile)
 
 
-def colors_for_urls(urls: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                    bodies: DataFrame | None = None) -> DataFrame:
-    """Image colour labels, decoding only photos whose URL is in ``urls`` (image_url).
-
-    The semi-join runs on the narrow fetch columns before any body is shuffled, so
-    photos of cards that already have a colour are never moved or decoded. ``bodies``
-    may pass already chosen (image_url, body) rows to decode from instead.
-    """
-    wanted = urls.select("image_url").filter(F.col("image_url") != "").distinct()
-    if bodies is not None:
-        chosen = bodies.join(wanted, "image_url", "left_semi")
-        return label_dominant(decode_summaries(chosen, profile.image_size), profile).select(
-            "image_url", F.col("label").alias("image_color"))
-    needed = fetches.select("image_url", "status", "body", "fetched_at").join(wanted, "image_url", "left_semi")
-    return image_colors(needed, profile).select("image_url", F.col("label").alias("image_color"))
-
-
-def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE,
-               bodies: DataFrame | None = None) -> DataFrame:
+def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Add ``name_color``, ``color`` and ``color_source`` to rows with name and image_url.
 
     A colour from the name is never replaced; otherwise the photo's label is used when
-    the photo decodes; otherwise the colour stays ''.
+    the photo decodes; otherwise the colour stays ''. Only rows that need a photo's colour
+    go through the join with the photos.
     """
     named = df.withColumn("name_color", classify_color("name", profile))
-    uncolored = named.filter((F.col("name_color") == "") & (F.col("image_url") != ""))
-    colors = colors_for_urls(uncolored, fetches, profile, bodies)
-    joined = named.join(colors, "image_url", "left")
-    from_image = (F.col("name_color") == "") & (F.col("image_url") != "") & F.col("image_color").isNotNull()
-    return joined.withColumns({
-        "color": F.when(F.col("name_color") != "", F.col("name_color"))
-                  .when(from_image, F.col("image_color")).otherwise(F.lit("")),
-        "color_source": F.when(F.col("name_color") != "", F.lit("name"))
-                         .when(from_image, F.lit("image")).otherwise(F.lit("none")),
-    }).drop("image_color")
+    open_rows = (F.col("name_color") == "") & (F.coalesce("image_url", F.lit("")) != "")
+    labels = image_colors(fetches, profile).select("image_url", F.col("label").alias("color"))
+    from_photo = named.filter(F.coalesce(open_rows, F.lit(False))).join(labels, "image_url", "left").withColumns({
+        "color_source": F.when(F.col("color").isNotNull(), "image").otherwise("none"),
+        "color": F.coalesce("color", F.lit("")),
+    })
+    from_name = named.filter(~F.coalesce(open_rows, F.lit(False))).withColumns({
+        "color": F.coalesce("name_color", F.lit("")),
+        "color_source": F.when(F.col("name_color") != "", "name").otherwise("none"),
+    })
+    return from_name.unionByName(from_photo)
 
 
 def fill_color_from_image(cards: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from slabflow.functions.text import classify_color, missing_number
 from slabflow.operators.cards import CARD_KEY, distinct_cards, with_card_url
 from slabflow.operators.colors import usable_fetch
-from slabflow.sources.images import decode_summaries
+from slabflow.session import checkpoint
+from slabflow.sources.images import decode_latest, summaries
 
 
 def control_totals(cards: DataFrame, listings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -66,11 +67,7 @@ def image_fetch_report(fetches: DataFrame, size: int = 50) -> DataFrame:
         F.max(F.col("status") == 200).alias("any_ok"),
         F.max(F.col("status").isNotNull()).alias("any_status"),
     )
-    chosen = (
-        usable_fetch(fetches).groupBy("image_url")
-        .agg(F.max_by("body", "fetched_at").alias("body"))
-    )
-    decoded = decode_summaries(chosen, size).select("image_url", "decoded")
+    decoded = summaries(decode_latest(usable_fetch(fetches), size)).select("image_url", "decoded")
     outcome = (
         F.when(F.col("decoded"), "decoded")
         .when(F.col("decoded") == F.lit(False), "undecodable")
@@ -84,9 +81,9 @@ def image_fetch_report(fetches: DataFrame, size: int = 50) -> DataFrame:
 
 def color_source_breakdown(colored: DataFrame) -> DataFrame:
     """Catalog rows per (color_source, color) with their share of all rows."""
-    total = colored.count()
-    return colored.groupBy("color_source", "color").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "share", F.col("rows") / F.lit(float(total)))
+    counts = checkpoint(colored.groupBy("color_source", "color").agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.agg(F.sum("rows")).first()[0] or 1
+    return counts.withColumn("share", F.col("rows") / F.lit(float(total)))
 
 
 def split_integrity_check(main: DataFrame, details: DataFrame, images: DataFrame) -> DataFrame:

@@ -197,29 +197,19 @@ def build_catalog_from(pages: DataFrame, listings: DataFrame, fetches: DataFrame
     Stored pages are parsed once; the cutoff keeps the crawler's pages; every kept item
     gets its crawl position; the first item per card link is kept (a grouped minimum
     combined map-side); fields are cleaned by built-in expressions; colours missing
-    from names come from the photos; the chosen photo bytes are attached last, so they
-    never pass through the de-duplication shuffle. ``with_bytes=False`` leaves them out.
+    from names come from the photos; photo bytes are shuffled once, to be attached last. ``with_bytes=False`` leaves them out.
     """
     items = pagination.crawl_items(pages, sel)
     positioned = pagination.crawl_sequence(items)
     linked = card_ops.with_card_url(positioned, listings)
     firsts = card_ops.first_per_key(linked, "card_url", ["seq"])
-    # One row per link, used three times below (colours, photo URLs, bytes): materialize
-    # it once instead of recomputing the crawl-order sort and the per-link reduction.
+    # Read twice below, for rows with and without a colour of their own.
     cleaned = checkpoint(card_ops.catalog_columns(firsts, run_ts, profile).drop("color"))
+    colored = colors.fill_color(cleaned, fetches, profile)
     if not with_bytes:
-        return colors.fill_color(cleaned, fetches, profile).select(*[c for c in BUILD_COLUMNS if c != "image_bytes"])
-    # The chosen body of every catalog photo, shuffled once and materialized: it feeds
-    # both the decoding of photos of uncoloured rows and the bytes attached to rows.
-    urls = cleaned.select("image_url").filter(F.col("image_url") != "").distinct()
-    bodies = checkpoint(colors.chosen_bodies(
-        fetches.select("image_url", "status", "body", "fetched_at").join(urls, "image_url", "left_semi")))
-    colored = colors.fill_color(cleaned, fetches, profile, bodies)
-    return (
-        colored.join(bodies, "image_url", "left")
-        .withColumn("image_bytes", F.when(F.col("image_url") != "", F.col("body")))
-        .select(*BUILD_COLUMNS)
-    )
+        return colored.select(*[c for c in BUILD_COLUMNS if c != "image_bytes"])
+    bodies = colors.chosen_bodies(fetches).withColumnRenamed("body", "image_bytes").where("image_url <> ''")
+    return colored.join(bodies, "image_url", "left").select(*BUILD_COLUMNS)
 
 
 def build_catalog(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,

@@ -52,6 +52,15 @@ class _TransientStoreError(IOError):
     pass
 
 
+def put_whole(fs: pafs.FileSystem, path: str, body: bytes) -> None:
+    """Write a file that appears under its name only once it is complete."""
+    parent = path.rsplit("/", 1)[0]
+    temporary = f"{parent}/.{uuid.uuid4().hex}.part"
+    with fs.open_output_stream(temporary) as out:
+        out.write(body)
+    fs.move(temporary, path)
+
+
 def _write_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore, max_attempts: int,
                    overwrite: bool) -> Iterator[pa.RecordBatch]:
     fs, base = store.filesystem()
@@ -75,11 +84,7 @@ def _write_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore, max_at
                     if parent not in made_dirs:
                         fs.create_dir(parent, recursive=True)
                         made_dirs.add(parent)
-                    # Moved once complete: a stopped write never looks like a stored object.
-                    temporary = f"{parent}/.{uuid.uuid4().hex}.part"
-                    with fs.open_output_stream(temporary) as out:
-                        out.write(body)
-                    fs.move(temporary, path)
+                    put_whole(fs, path, body)
                     status = "written"
                     break
                 except (OSError, pa.ArrowException):

@@ -1,72 +1,65 @@
-"""Photo decoding on the executors: PNG bytes to a 50x50 pixel grid.
-
-Fetched photos live in a binary column, and Spark's ``image`` source only reads files,
-so bodies are decoded inside ``mapInArrow`` with zlib and NumPy. Each image is bounded
-(at most 50x50 pixels after resizing), so its per-image reductions (distinct colours,
-most frequent pixel) are done in the same task and only small results cross a shuffle.
-Decoding follows the content, never the URL or content type: anything that is not a
-complete PNG gives no pixels.
+"""Photo decoding on the executors: fetched bodies to a 50x50 pixel grid.
+
+PNG bodies are decoded with zlib and NumPy where the fetch log is read. JPEG bodies are
+written as files to the shared work folder and decoded by Spark's ``image`` source. Each
+image is bounded (at most 50x50 pixels after resizing), so its per-image reductions
+(distinct colours, most frequent pixel) are done in the same task and no photo bytes cross
+a shuffle. Decoding follows the content, never the URL or content type: a body that is
+neither a complete PNG nor a readable JPEG gives no pixels.
 """
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slabflow.session import ship_package
+from slabflow.session import checkpoint, ship_package, work_dir
+from slabflow.sinks.objects import ObjectStore, put_whole
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
 
 # Channels per PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray | None:
+    """Scanline bytes with the row filters undone; None for an unknown filter."""
     data = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
     filters = data[:, 0]
+    if filters.max() > 4:
+        return None
     if not filters.any():
         return data[:, 1:].copy()
     if (filters == 2).all():
-        return (np.cumsum(data[:, 1:].astype(np.int32), axis=0) & 0xFF).astype(np.uint8)
-    rows = data[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        f = filters[y]
-        line = rows[y]
-        if f == 0:
-            cur = line
-        elif f == 1:
-            if stride % bpp:
-                return None
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
-        elif f == 2:
-            cur = (line + prev) & 0xFF
-        elif f == 3:
-            cur = line.copy()
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + prev[x]) >> 1)) & 0xFF
-        elif f == 4:
-            cur = line.copy()
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                p = a + b - c
-                pa_, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa_ <= pb and pa_ <= pc) else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        else:
-            return None
-        out[y] = cur
-        prev = out[y]
-    return out.astype(np.uint8)
+        return np.cumsum(data[:, 1:], axis=0, dtype=np.uint8)
+    # A pixel depends on those to its left, above and above left, so all pixels of one
+    # diagonal are restored together. One row and one column of zeros surround the image.
+    width = stride // bpp
+    padded = np.zeros((height + 1, width + 1, bpp), np.int16)
+    padded[1:, 1:] = data[:, 1:].reshape(height, width, bpp)
+    flat = padded.reshape(-1, bpp)
+    for diagonal in range(height + width - 1):
+        first, last = max(0, diagonal - width + 1), min(height - 1, diagonal)
+        at = (first + 1) * (width + 1) + diagonal - first + 1
+        span = (last - first) * width + 1
+
+        def moved(back: int) -> np.ndarray:
+            return flat[at - back:at - back + span:width]
+
+        left, up, corner = moved(1), moved(width + 1), moved(width + 2)
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(filters[first:last + 1, None], [np.int16(0), left, up, (left + up) >> 1, nearest])
+        flat[at:at + span:width] = (moved(0) + guess) & 0xFF
+    return padded[1:, 1:].astype(np.uint8).reshape(height, stride)
 
 
 def decode_png(data: bytes | None) -> tuple[np.ndarray, bool] | None:
@@ -173,12 +166,12 @@ def decode_png(data: bytes | None) -> tuple[np.ndarray, bool] | None:
     return rgba, has_alpha
 
 
-def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
-    x = np.abs(x)
-    return np.where(
-        x < 1, ((a + 2) * x - (a + 3)) * x * x + 1,
-        np.where(x < 2, (((x - 5) * x + 8) * x - 4) * a, 0.0),
-    )
+def _cubic(distance: np.ndarray) -> np.ndarray:
+    """Keys' cubic convolution kernel with slope -1/2 at distance 1."""
+    d = np.abs(distance)
+    near = 1.5 * d**3 - 2.5 * d**2 + 1
+    far = -0.5 * d**3 + 2.5 * d**2 - 4 * d + 2
+    return np.select([d < 1, d < 2], [near, far], 0.0)
 
 
 def _resample_matrix(src: int, dst: int) -> np.ndarray:
@@ -230,123 +223,119 @@ def dominant_pixel(pixels: np.ndarray, has_alpha: bool) -> tuple[int, int, int,
             (v & 0xFF) if has_alpha else None, int(counts[best]), int(first[best]))
 
 
+_TOP_TYPE = pa.struct([(c, pa.int32()) for c in ("r", "g", "b", "a", "n_pixels", "first_pos")])
+_TOP_SCHEMA = "top STRUCT<r: INT, g: INT, b: INT, a: INT, n_pixels: INT, first_pos: INT>"
+_DECODED_SCHEMA = f"file STRING, alpha BOOLEAN, grid BINARY, {_TOP_SCHEMA}"
 PIXEL_SCHEMA = "image_url STRING, pos INT, r INT, g INT, b INT, a INT"
-SUMMARY_SCHEMA = ("image_url STRING, decoded BOOLEAN, r INT, g INT, b INT, a INT, "
-                  "n_pixels INT, first_pos INT")
 COLORS_SCHEMA = "r INT, g INT, b INT"
 
 
-def _pixel_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        urls, pos, chans, alpha_mask = [], [], [], []
-        for url, body in zip(batch.column("image_url").to_pylist(), batch.column("body").to_pylist()):
-            grid = image_grid(body, size)
-            if grid is None:
-                continue
-            pixels, has_alpha = grid
-            urls.append(np.full(len(pixels), url, dtype=object))
-            pos.append(np.arange(len(pixels), dtype=np.int32))
-            chans.append(pixels.astype(np.int32))
-            alpha_mask.append(np.full(len(pixels), not has_alpha))
-        if not urls:
-            continue
-        px = np.concatenate(chans)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(urls), pa.string()), pa.array(np.concatenate(pos)),
-             pa.array(px[:, 0]), pa.array(px[:, 1]), pa.array(px[:, 2]),
-             pa.array(px[:, 3], mask=np.concatenate(alpha_mask))],
-            names=["image_url", "pos", "r", "g", "b", "a"],
-        )
+def _decoded(files: list[str | None], grids: list[tuple[np.ndarray, bool] | None], whole: bool) -> list[pa.Array]:
+    """Columns of _DECODED_SCHEMA; the grid itself only when ``whole``."""
+    tops = [g and dict(zip(_TOP_TYPE.names, dominant_pixel(*g))) for g in grids]
+    return [pa.array(files, pa.string()), pa.array([g and g[1] for g in grids], pa.bool_()),
+            pa.array([g[0].tobytes() if g and whole else None for g in grids], pa.binary()), pa.array(tops, _TOP_TYPE)]
 
 
-def _summary_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _fetched_batches(batches: Iterator[pa.RecordBatch], size: int, whole: bool, store: ObjectStore) -> Iterator[pa.RecordBatch]:
+    """Decode PNG bodies and put JPEG bodies into files named for their content."""
+    fs, base = store.filesystem()
     for batch in batches:
-        rows = []
-        for url, body in zip(batch.column("image_url").to_pylist(), batch.column("body").to_pylist()):
-            grid = image_grid(body, size)
-            if grid is None:
-                rows.append((url, False, None, None, None, None, None, None))
-            else:
-                rows.append((url, True, *dominant_pixel(*grid)))
-        cols = list(zip(*rows)) if rows else [[]] * 8
+        files, grids = [], []
+        for body in batch.column("body").to_pylist():
+            name = None
+            if body and body.startswith(JPEG_SIGNATURE):
+                name = f"{hashlib.sha256(body).hexdigest()}.jpg"
+                fs.create_dir(base, recursive=True)
+                put_whole(fs, f"{base}/{name}", body)
+            files.append(name)
+            grids.append(None if name else image_grid(body, size))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.bool_())]
-            + [pa.array(c, pa.int32()) for c in cols[2:]],
-            names=["image_url", "decoded", "r", "g", "b", "a", "n_pixels", "first_pos"],
-        )
+            [batch.column("image_url"), batch.column("fetched_at"), *_decoded(files, grids, whole)],
+            names=["image_url", "fetched_at", "file", "alpha", "grid", "top"])
 
 
-def _color_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _file_batches(batches: Iterator[pa.RecordBatch], size: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """Pixel grids of rows of Spark's image source, which stores channels as B, G, R(, A)."""
     for batch in batches:
-        found = []
-        for body in batch.column("body").to_pylist():
-            grid = image_grid(body, size)
-            if grid is not None:
-                rgb = grid[0][:, :3].astype(np.int64)
-                found.append(np.unique((rgb[:, 0] << 16) | (rgb[:, 1] << 8) | rgb[:, 2]))
-        if not found:
-            continue
-        keys = np.unique(np.concatenate(found))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(((keys >> 16) & 0xFF).astype(np.int32)), pa.array(((keys >> 8) & 0xFF).astype(np.int32)),
-             pa.array((keys & 0xFF).astype(np.int32))],
-            names=["r", "g", "b"],
-        )
+        grids = []
+        for h, w, channels, data in zip(*(batch.column(c).to_pylist() for c in ("height", "width", "nChannels", "data"))):
+            raw = np.frombuffer(data, dtype=np.uint8).reshape(h, w, channels)
+            rgba = np.full((h, w, 4), 255, dtype=np.uint8)
+            rgba[..., :3] = raw if channels == 1 else raw[..., 2::-1]
+            if channels == 4:
+                rgba[..., 3] = raw[..., 3]
+            grids.append((resize(rgba, size).reshape(-1, 4), channels == 4))
+        yield pa.RecordBatch.from_arrays(_decoded(batch.column("origin").to_pylist(), grids, whole),
+                                         names=["file", "alpha", "grid", "top"])
+
+
+def decode_files(spark: SparkSession, path: str, size: int = 50, whole: bool = False) -> DataFrame:
+    """(file, alpha, grid, top) of every readable photo file under ``path``."""
+    ship_package(spark)
+    images = (spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", "true").load(path)
+              .select("image.origin", "image.height", "image.width", "image.nChannels", "image.data"))
+    return images.mapInArrow(lambda it: _file_batches(it, size, whole), _DECODED_SCHEMA)
 
 
-def decode_pixels(bodies: DataFrame, size: int = 50) -> DataFrame:
-    """(image_url, body) rows to the pixel table; undecodable bodies give no rows."""
-    ship_package(bodies.sparkSession)
-    return bodies.select("image_url", "body").mapInArrow(lambda it: _pixel_batches(it, size), PIXEL_SCHEMA)
+def decode_latest(fetches: DataFrame, size: int = 50, whole: bool = False) -> DataFrame:
+    """(image_url, fetched_at, alpha, grid, top) of the latest fetch of each URL.
 
+    ``fetches`` holds usable fetches: image_url, body and fetched_at. Bodies are decoded where
+    they are read and only the results are grouped by URL. ``top`` is the dominant pixel,
+    NULL when the body does not decode; ``grid`` is filled only when ``whole``. JPEG files
+    are read only when the latest fetch of some URL is one.
+    """
+    spark = fetches.sparkSession
+    ship_package(spark)
+    store = ObjectStore(work_dir(spark, "photos"), "jpeg")
+    time = fetches.schema["fetched_at"].dataType.simpleString()
+    decoded = fetches.select("image_url", "fetched_at", "body").mapInArrow(
+        lambda it: _fetched_batches(it, size, whole, store), f"image_url STRING, fetched_at {time}, {_DECODED_SCHEMA}")
+    latest = checkpoint(decoded.groupBy("image_url").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct("file", "alpha", "grid", "top"), "fetched_at").alias("p"))
+        .select("image_url", "fetched_at", "p.*"))
+    staged = latest.where("file IS NOT NULL")
+    if staged.isEmpty():
+        return latest.drop("file")
+    read = decode_files(spark, store.uri(""), size, whole).withColumn("file", F.substring_index("file", "/", -1))
+    jpeg = staged.select("image_url", "fetched_at", "file").join(read, "file", "left").drop("file")
+    return latest.where("file IS NULL").drop("file").unionByName(jpeg)
+
+
+def summaries(decoded: DataFrame) -> DataFrame:
+    """Per photo: whether it decodes, and its dominant pixel."""
+    return decoded.select("image_url", "fetched_at", F.col("top").isNotNull().alias("decoded"), "top.*")
+
+
+def _pixel_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for url, alpha, grid in zip(*(batch.column(c).to_pylist() for c in ("image_url", "alpha", "grid"))):
+            pixels = np.frombuffer(grid, np.uint8).reshape(-1, 4).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([url] * len(pixels), pa.string()), pa.array(np.arange(len(pixels), dtype=np.int32)),
+                 *(pa.array(pixels[:, k]) for k in range(3)), pa.array(pixels[:, 3], mask=np.full(len(pixels), not alpha))],
+                names=["image_url", "pos", "r", "g", "b", "a"])
 
-def decode_summaries(bodies: DataFrame, size: int = 50) -> DataFrame:
-    """(image_url, body) rows to one row each: decodable or not, and the dominant pixel."""
-    ship_package(bodies.sparkSession)
-    return bodies.select("image_url", "body").mapInArrow(lambda it: _summary_batches(it, size), SUMMARY_SCHEMA)
 
+def _color_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pixels = np.frombuffer(b"".join(batch.column("grid").to_pylist()), np.uint8).reshape(-1, 4).astype(np.int32)
+        found = np.unique(pixels[:, 0] << 16 | pixels[:, 1] << 8 | pixels[:, 2])
+        yield pa.RecordBatch.from_arrays([pa.array(found >> k & 0xFF) for k in (16, 8, 0)], names=["r", "g", "b"])
 
-def decode_distinct_colors(bodies: DataFrame, size: int = 50) -> DataFrame:
-    """Distinct (r, g, b) values of the pixels, de-duplicated within each task first."""
-    ship_package(bodies.sparkSession)
-    return bodies.select("body").mapInArrow(lambda it: _color_batches(it, size), COLORS_SCHEMA)
 
+def pixel_table(decoded: DataFrame) -> DataFrame:
+    """One row per pixel of photos decoded ``whole``, in row-major order."""
+    return decoded.where("grid IS NOT NULL").select("image_url", "alpha", "grid").mapInArrow(_pixel_batches, PIXEL_SCHEMA)
 
-def _image_row_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for origin, h, w, ch, data in zip(*(batch.column(c).to_pylist() for c in
-                                            ("origin", "height", "width", "nChannels", "data"))):
-            if not data or h <= 0 or w <= 0:
-                continue
-            raw = np.frombuffer(data, dtype=np.uint8).reshape(h, w, ch)
-            rgba = np.empty((h, w, 4), dtype=np.uint8)
-            if ch == 1:
-                rgba[..., 0] = rgba[..., 1] = rgba[..., 2] = raw[..., 0]
-                rgba[..., 3] = 255
-            else:
-                # The image source stores channels in B, G, R(, A) order.
-                rgba[..., 0], rgba[..., 1], rgba[..., 2] = raw[..., 2], raw[..., 1], raw[..., 0]
-                rgba[..., 3] = raw[..., 3] if ch == 4 else 255
-            grid = resize(rgba, size).reshape(-1, 4)
-            rows.append((origin, True, *dominant_pixel(grid, ch == 4)))
-        if rows:
-            cols = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.bool_())]
-                + [pa.array(c, pa.int32()) for c in cols[2:]],
-                names=["image_url", "decoded", "r", "g", "b", "a", "n_pixels", "first_pos"],
-            )
 
+def distinct_colors(decoded: DataFrame) -> DataFrame:
+    """Distinct (r, g, b) of photos decoded ``whole``, reduced within each batch first."""
+    return decoded.where("grid IS NOT NULL").select("grid").mapInArrow(_color_batches, COLORS_SCHEMA).distinct()
 
-def read_image_files(spark, path: str, size: int = 50, recursive: bool = True) -> DataFrame:
-    """Dominant pixel of every photo file under ``path``, decoded by Spark's ``image``
-    source (PNG, JPEG, GIF, BMP). Files that do not decode are dropped; ``image_url``
-    is the file's path."""
-    ship_package(spark)
-    images = (
-        spark.read.format("image").option("dropInvalid", True)
-        .option("recursiveFileLookup", str(recursive).lower()).load(path)
-        .select("image.origin", "image.height", "image.width", "image.nChannels", "image.data")
-    )
-    return images.mapInArrow(lambda it: _image_row_batches(it, size), SUMMARY_SCHEMA)
+
+def read_image_files(spark: SparkSession, path: str, size: int = 50) -> DataFrame:
+    """Dominant pixel of every photo file under ``path`` (PNG, JPEG, GIF, BMP). Files that do
+    not decode are dropped; ``image_url`` is the file's path."""
+    return decode_files(spark, path, size).select(F.col("file").alias("image_url"), F.lit(True).alias("decoded"), "top.*")

@@ -182,3 +182,40 @@ def test_photo_reuse_report(spark, fetch_rows):
                                   "listing_id BIGINT, page_no INT, item_pos INT, image_url STRING")
     got = sorted((r.n_urls, r.first_url, r.n_cards, r.size_bytes) for r in photo_reuse_report(cards, fetches).collect())
     assert got == [(2, "u1", 3, len(a)), (2, "u3", 1, len(b))]
+
+
+def test_jpeg_bodies_give_pixels_and_colours(spark, fetch_rows, tmp_path):
+    import datetime as dt
+    from slabflow.operators.reports import image_fetch_report
+    _write_with_java(spark, str(tmp_path / "red.jpg"), "jpg", (255, 0, 0))
+    jpeg = (tmp_path / "red.jpg").read_bytes()
+    white = make_png(np.full((50, 50, 3), 250, dtype=np.uint8), 2)
+    t1, t2 = dt.datetime(2026, 11, 2), dt.datetime(2026, 11, 3)
+    # The truncated photo is made up for the test.
+    fetches = fetch_rows([("u1", 200, "image/png", white, t1), ("u1", 200, "image/png", jpeg, t2), ("u2", 200, None, white, t2),
+                          ("u2", 200, None, jpeg, t1), ("u3", 200, "image/jpeg", jpeg[:60], t1)])
+    assert {r.image_url: r.label for r in colors.image_colors(fetches).collect()} == {"u1": "Красный", "u2": "Белый"}
+    assert {r.image_url: r.outcome for r in image_fetch_report(fetches).collect()} == {
+        "u1": "decoded", "u2": "decoded", "u3": "undecodable"}
+    assert {r.image_url: r["count"] for r in colors.image_pixels(fetches).groupBy("image_url").count().collect()} == {
+        "u1": 2500, "u2": 2500}
+
+
+def test_colour_fill_uses_photos_only_where_the_name_has_none(spark, fetch_rows):
+    import datetime as dt
+    red = make_png(np.full((50, 50, 3), (255, 0, 0), dtype=np.uint8), 2)
+    fetches = fetch_rows([("u1", 200, "image/png", red, dt.datetime(2026, 11, 2)), ("u2", 404, None, None, dt.datetime(2026, 11, 2))])
+    rows = spark.createDataFrame([(1, "White Marble", "u1"), (2, "Marble", "u1"), (3, "Marble", "u2"), (4, "Marble", ""), (5, "Marble", "u9")],
+                                 "k INT, name STRING, image_url STRING")
+    got = {r.k: (r.color, r.color_source) for r in colors.fill_color(rows, fetches).collect()}
+    assert got == {1: ("Белый", "name"), 2: ("Красный", "image"), 3: ("", "none"), 4: ("", "none"), 5: ("", "none")}
+
+
+def test_paeth_photo_decodes_fast():
+    import time
+    photo = np.random.default_rng(3).integers(0, 256, (400, 600, 3)).astype(np.uint8)
+    body = make_png(photo, 2, filters=(4,))
+    started = time.process_time()
+    decoded, _ = decode_png(body)
+    assert time.process_time() - started < 1
+    assert (decoded[..., :3] == photo).all()
