@@ -4,7 +4,7 @@ before its shuffle; none holds a whole group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabflow.functions.text import classify_color, missing_number
@@ -267,3 +267,34 @@ def price_outliers_by_type(rows: DataFrame, factor: float = 10.0, accuracy: int
     return joined.filter((F.col("group_median") > 0) & ((ratio >= factor) | (ratio <= 1 / factor))).select(
         "card_url", "date_received", "stone_type", "color", F.col("_price").alias("price"), "group_median",
         ratio.alias("ratio"))
+
+
+FILL_FIELDS: tuple[str, ...] = ("name", "stone_type", "color", "availability", "thickness", "thickness_deviation",
+                                "price", "card_url", "image_url", "image_link")
+
+
+def field_fill_by_run(rows: DataFrame) -> DataFrame:
+    """Per site, run and field: how many rows fill it, and its share in the site's run before."""
+    def filled(name: str) -> Column:
+        return F.col(name).isNotNull() & ~F.isnan(name) if dict(rows.dtypes)[name] == "double" else F.col(name) != ""
+    counts = rows.groupBy(F.coalesce("site_name", F.lit("")).alias("site_name"), "date_received").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(filled(f)).alias(f) for f in FILL_FIELDS])
+    long = counts.unpivot(["site_name", "date_received", "n_rows"], list(FILL_FIELDS), "field", "n_filled")
+    before = Window.partitionBy("site_name", "field").orderBy("date_received")  # one row for each run
+    return (long.withColumn("share", F.col("n_filled") / F.col("n_rows"))
+            .withColumns({"prev_run": F.lag("date_received").over(before), "prev_share": F.lag("share").over(before)})
+            .select("site_name", "date_received", "field", "n_rows", "n_filled", "share", "prev_run", "prev_share"))
+
+
+def same_photo_offers(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Links that show the same photo, byte for byte, with the latest price of each."""
+    photos = (usable_fetch(fetches).select("image_url", "fetched_at", F.sha2("body", 256).alias("photo"))
+              .groupBy("image_url").agg(F.max_by("photo", "fetched_at").alias("photo")))
+    linked = rows.where("card_url <> ''")
+    shown = linked.select("card_url", "image_url").distinct().join(photos, "image_url").select("photo", "card_url").distinct()
+    prices = (linked.where(F.col("price").isNotNull() & ~F.isnan("price")).groupBy("card_url")
+              .agg(F.max(F.struct("date_received", "price")).alias("last")))
+    offers = shown.join(prices, "card_url", "left").select(
+        "photo", "card_url", F.col("last.date_received").alias("price_run"), F.col("last.price").alias("price"))
+    shared = offers.groupBy("photo").agg(F.count(F.lit(1)).alias("n_links"), F.min("price").alias("lowest_price")).where("n_links > 1")
+    return offers.join(shared, "photo").select("photo", "card_url", "n_links", "price_run", "price", "lowest_price")

@@ -56,3 +56,13 @@ def approx_price_quantiles_by_type(spark: SparkSession, tables_dir: str) -> Data
 def price_outliers_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed rows priced ten times above or below the median of their type and colour."""
     return reports.price_outliers_by_type(_rows(spark, tables_dir))
+
+
+def field_fill_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each site's fields are filled per run, to catch selectors broken by changed pages."""
+    return reports.field_fill_by_run(read_table(spark, tables_dir, "linked_rows"))
+
+
+def same_photo_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slabs offered under several links with the same photo, and who asks least."""
+    return reports.same_photo_offers(read_table(spark, tables_dir, "linked_rows"), read_table(spark, tables_dir, "image_fetches"))
