@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from slabflow.llm.words import distinct, mix, text_slices
 from slabflow.session import ship_package
 
-LENGTHS = (4, 5)
-FEATURE_BITS = 18
+LENGTHS = (4, 5, 6)
+FEATURE_BITS = 20
 TRAINING_ROWS = 20_000
-KEPT_FEATURES = 4096
+KEPT_FEATURES = 8192
 MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 4.0
 HOLD_OUT_FOLDS = 5
