@@ -1,9 +1,11 @@
 import datetime as dt
+import uuid
 
 import numpy as np
 
 from slabflow.operators import reports
 from slabflow.plans import refresh
+from slabflow.sinks import jdbc
 from slabflow.sinks.objects import ObjectStore, read_object
 from tests.test_images import make_png
 
@@ -37,7 +39,8 @@ def test_rekeying_keeps_the_best_row_of_each_product(spark):
     assert all(sorted(again[k].collect()) == sorted(first[k].collect()) for k in ("details", "images"))
 
 
-def test_a_repeated_crawl_changes_nothing(spark, tmp_path):
+def _crawl(spark):
+    """A made-up crawl of a product, a card without a link and one of an unknown listing; and the photo log."""
     photo = make_png(np.full((50, 50, 3), 9, dtype=np.uint8), 2)
     fetches = spark.createDataFrame([("p1", 200, photo, DAY[0])], "image_url STRING, status INT, body BINARY, fetched_at TIMESTAMP_NTZ")
     crawl = spark.createDataFrame(
@@ -45,6 +48,11 @@ def test_a_repeated_crawl_changes_nothing(spark, tmp_path):
          (DAY[3], None, "Unknown listing", "", "", None, None, None, None, None, "p1")],
         "date_received TIMESTAMP_NTZ, site_name STRING, name STRING, stone_type STRING, color STRING, availability DOUBLE, "
         "thickness DOUBLE, thickness_deviation DOUBLE, price DOUBLE, card_url STRING, image_url STRING")
+    return crawl, fetches, photo
+
+
+def test_a_repeated_crawl_changes_nothing(spark, tmp_path):
+    crawl, fetches, photo = _crawl(spark)
     store = ObjectStore(str(tmp_path / "store"))
     one = refresh.refresh_tables(crawl, _tables(spark), fetches, store, str(tmp_path / "one"))
     two = refresh.refresh_tables(crawl, one, fetches, store, str(tmp_path / "two"))
@@ -58,6 +66,20 @@ def test_a_repeated_crawl_changes_nothing(spark, tmp_path):
     assert [r.name for r in spark.read.parquet(str(tmp_path / "one" / "set_aside")).collect()] == ["Unknown listing"]
 
 
+def test_a_database_takes_the_same_crawl_twice(spark, tmp_path):
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    crawl, fetches, _ = _crawl(spark)
+    store = ObjectStore(str(tmp_path / "store"))
+    for name, df in refresh.rekey(_tables(spark)).items():
+        jdbc.create_keyed_table(spark, url, f"app.{name}", df.schema, "ID", derby, quoted=False)
+        jdbc.upsert_jdbc(df, url, f"app.{name}", "ID", derby, quoted=False)
+    one, two = (sorted(map(str, refresh.refresh_database(crawl, fetches, store, str(tmp_path / run), url, "app", derby).collect()))
+                for run in ("one", "two"))
+    assert one == two and len(one) == 4
+    assert sum("name='Slab'" in row and ".jpg" in row for row in one) == 1
+
+
 def _rows(spark, rows):
     fields = ["availability", "thickness", "thickness_deviation"]
     return spark.createDataFrame(rows, "site_name STRING, date_received TIMESTAMP_NTZ, card_url STRING, image_url STRING, price DOUBLE").selectExpr(

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from slabflow.operators import tables
 from slabflow.profile import CATALOG_COLUMNS, CATALOG_TYPES
@@ -114,3 +115,35 @@ def test_jdbc_upsert_and_rollback(spark):
         ("a", 1.0), ("b", None), ("c", 4.0)]
     with pytest.raises(ValueError):
         jdbc.quote_identifier('main"; DROP TABLE x; --')
+
+
+def test_jdbc_with_schema_and_unquoted_names(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    first = _main(spark, [("00ff", 1.0), ("7a", 2.0), ("Z-1", 3.0), ("", 4.0)])
+    jdbc.create_keyed_table(spark, url, "app.catalog_main", first.schema, "ID", DERBY, quoted=False)
+    jdbc.upsert_jdbc(first, url, "app.catalog_main", "ID", DERBY, quoted=False)
+    jdbc.upsert_jdbc(_main(spark, [("7a", None), ("ffff", 5.0)]), url, "app.catalog_main", "ID", DERBY, quoted=False)
+    back = jdbc.read_jdbc(spark, url, "app.catalog_main", DERBY, partitions=5, quoted=False)
+    assert back.rdd.getNumPartitions() == 5
+    assert sorted((r[0], r[1]) for r in back.select("id", "price").collect()) == [
+        ("", 4.0), ("00ff", 1.0), ("7a", None), ("Z-1", 3.0), ("ffff", 5.0)]
+
+
+def test_failed_staging_write_leaves_no_table(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    rows = _main(spark, [("a", 1.0)])
+    jdbc.create_keyed_table(spark, url, "catalog_main", rows.schema, "ID", DERBY)
+    broken = rows.withColumn("name", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        jdbc.upsert_jdbc(broken, url, "catalog_main", "ID", DERBY)
+    left = spark.read.jdbc(url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t", properties=DERBY)
+    assert [r[0] for r in left.collect()] == ["catalog_main"]
+
+
+def test_postgresql_merge_statement():
+    columns = ["ID", "price"]
+    assert jdbc.merge_sql("jdbc:postgresql://h/db", "public.catalog_main", 'public."s"', columns, "ID", quoted=False) == (
+        'INSERT INTO public.catalog_main (ID, price) SELECT DISTINCT ON ("ID") "ID", "price" FROM public."s" '
+        "ON CONFLICT (ID) DO UPDATE SET price = EXCLUDED.price")
+    with pytest.raises(ValueError):
+        jdbc.sql_name("a.b; DROP TABLE x", quoted=False)
