@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
 Payment card numbers, phone numbers, IPv4 addresses, e-mail addresses and dates are found by
-pattern and validated. Each value is replaced by another of the same format: a keyed Feistel
+pattern and validated. Cards in their usual groupings are looked for first and marked, so that
+a number beside a card is not read as part of it. Each value is replaced by another of the same format: a keyed Feistel
 network permutes its digits and letters, or its number among all addresses or days. The same
 value always gets the same pseudonym, so documents that share it stay linked, and only the
 key leads back. Everything is built-in expressions on one column, without a shuffle.
@@ -20,8 +21,14 @@ _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 _DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d]|[/.-]\d)"
 _PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d){7,14}(?!\d)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\d-])"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join((_EMAIL, _ADDRESS, _DATE, _PHONE, _CARD))
+_CARD = rf"(?<![\w.-])\d(?:\d|[ -](?!{_DATE})\d){{12,18}}(?![\w-])"
+# Usual groupings, from every place where one may start, with the first digits that issuers use.
+_BEFORE, _AFTER = r"(?:(?<![\w.-])|(?<=\d-))(?=[3-689]|2[2-7])", r"(?!\w|-(?!\d))"
+_GROUPED = tuple(f"{_BEFORE}(?=({digits}){_AFTER})" for digits in (
+    r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}"))
+_OPEN, _CLOSE = "\ue000", "\ue001"
+_MARKED = rf"{_OPEN}\d(?:[ -]?\d){{12,18}}{_CLOSE}"
+PERSONAL = "|".join((_MARKED, _EMAIL, _ADDRESS, _DATE, _PHONE, _CARD))
 
 
 def _draw(key: str, number: Column | int, value: Column, place: Column | int = 0) -> Column:
@@ -81,11 +88,24 @@ def _in_format(shape: Column, digits: Column) -> Column:
     return F.array_join(filled, "")
 
 
+def _is_card(value: Column) -> Column:
+    return F.pmod(luhn_sum(F.regexp_replace(value, "[^0-9]", "")), F.lit(10)) == 0
+
+
+def _with_marked_cards(text: Column) -> Column:
+    """``text`` with marks around the valid cards in usual groupings; of two that overlap, the first."""
+    read = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in _GROUPED])
+    cards = F.filter(F.array_distinct(read), _is_card)
+    mark = lambda t, card: F.regexp_replace(t, F.concat(F.lit(_BEFORE), card, F.lit(_AFTER)), F.lit(f"{_OPEN}$0{_CLOSE}"))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.aggregate(cards, text, mark)).otherwise(text)
+
+
 def _card(value: Column, key: str) -> Column:
+    """A valid card loses its marks; a text's own characters of that kind stay."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     check = F.pmod(-luhn_sum(body, 1), F.lit(10)).cast("string")
-    return F.when(F.pmod(luhn_sum(digits), F.lit(10)) == 0, _in_format(value, F.concat(body, check))).otherwise(value)
+    return F.when(_is_card(value), _in_format(F.translate(value, _OPEN + _CLOSE, ""), F.concat(body, check))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -104,9 +124,10 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates that do not exist, or lie outside the permuted range, stay. Day precedes month."""
+    """Dates that do not exist, or lie outside the permuted range, stay. Month precedes day only where
+    the date does not exist otherwise."""
     result = value
-    for pattern, shape in (("yyyy-MM-dd", r"^\d{4}-"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", r"\.")):
+    for pattern, shape in (("yyyy-MM-dd", r"^\d{4}-"), ("MM/dd/yyyy", "/"), ("MM.dd.yyyy", r"\."), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", r"\.")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
         new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, *DAYS, key).cast("int"))
         known = value.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1)
@@ -129,12 +150,12 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Null and empty texts stay as they are, with 0. All other columns and every row stay.
     """
-    text = F.col(text_col)
+    text = F.col("_text")
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    marked = docs.withColumn("_found", F.when(text.rlike(PERSONAL), found))
+    marked = docs.withColumn("_text", _with_marked_cards(F.col(text_col))).withColumn("_found", F.when(text.rlike(PERSONAL), found))
     new = F.transform("_found", lambda v: pseudonym(v, key))
     marked = marked.withColumn("_new", F.when(F.col("_found").isNotNull(), new))
     joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
     return (marked.withColumn("n_replaced", F.when(F.col("_found").isNotNull(), changed).otherwise(0))
-            .withColumn(text_col, F.when(F.col("_found").isNotNull(), joined).otherwise(text)).drop("_found", "_new"))
+            .withColumn(text_col, F.when(F.col("_found").isNotNull(), joined).otherwise(F.col(text_col))).drop("_text", "_found", "_new"))

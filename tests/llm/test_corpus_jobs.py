@@ -151,6 +151,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].endswith("not 1981-02-29") and date.fromisoformat(got[3].split()[2].rstrip(",")) != date(1980, 2, 29)
 
 
+def test_pseudonyms_of_cards_beside_other_numbers_and_of_dates_with_the_month_first(spark):
+    # Personal data made up for the test; {} stands for the card.
+    card, around = "4111 1111 1111 1111", ["{}", "{} 12/27", "{} 123", "12 {}", "1234 {} 5678", "5678-{}-12", "\ue000{}\ue001", "{} {}", "no. 7 {} {} 9"]
+    others = ["3782 822463 10005 1234", "07 3782-822463-10005", "4111 11111 111 1111/27", "\ue0004111 1111 1111 1112\ue001",
+              "12/25/1980", "12.25.1980", "25/12/1980", "25/25/1980", f"{card} 12/25/1980", "4111 1111 1111 1112 12/25/1980", f"+1 645 555 3345 {card}"]
+    rows = spark.createDataFrame(list(enumerate([a.format(card, card) for a in around] + others)), "doc_id BIGINT, text STRING")
+    got = [r["text"] for r in pseudonyms.pseudonymize(rows, "k").orderBy("doc_id").collect()]
+    new = got[0]
+    assert new != card and got[:len(around)] == [a.format(new, new) for a in around]
+    amex, amex_after, odd, own_marks, us, dotted, day_first, no_date, both, beside, phone = got[len(around):]
+    assert amex.endswith(" 1234") and amex_after.startswith("07 ") and amex[:17].replace(" ", "-") == amex_after[3:] != "3782-822463-10005"
+    assert odd.replace(" ", "") == new.replace(" ", "") + "/27" and own_marks == others[3] and no_date == others[7]
+    month, day, year = map(int, us.split("/"))
+    assert date(year, month, day) != date(1980, 12, 25) and dotted == us.replace("/", ".") and day_first == f"{day:02}/{month:02}/{year}"
+    assert both == f"{new} {us}" and beside == f"4111 1111 1111 1112 {us}"
+    assert re.fullmatch(rf"\+1 \d{{3}} \d{{3}} \d{{4}} {new}", phone) and "555 3345" not in phone
+
+
 def test_number_permutation_is_one_to_one(spark):
     got = spark.range(12 * 13).select(pseudonyms.permuted_number(F.col("id"), 12, 13, "k").alias("n")).collect()
     assert sorted(r["n"] for r in got) == list(range(12 * 13))
