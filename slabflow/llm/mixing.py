@@ -5,7 +5,8 @@ The exponent is found by bisection: the smallest one that keeps either the mixtu
 or the number of passes over any source within a limit. Each source then gets its part of a
 token budget as whole passes over its documents and one partial pass. A source is dealt into
 blocks by a keyed hash, every pass takes the blocks in an order of its own, and the partial
-pass ends inside the block where its budget is spent.
+pass ends inside the block where its budget is spent: there every document is taken that
+still fits, so a long one does not keep the shorter ones behind it out.
 """
 
 from __future__ import annotations
@@ -88,19 +89,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     cuts = checkpoint(_partial_pass_ends(docs_by_source.where("part > 0"), seed))
     known = plan.alias("p").join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.own")), "left").select(
         F.col("p.source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("whole").alias("_whole"),
-        F.col("cut_order").alias("_cut_order"), F.col("cut_place").alias("_cut_place"))
+        F.col("cut_order").alias("_cut_order"), F.col("turns").alias("_turns"))
     if sources.count() <= BROADCAST_SOURCES:  # a few numbers for each source
         known = F.broadcast(known)
     draw = F.xxhash64(F.lit(seed), docs[id_col])
     joined = docs.join(known, docs[source_col].eqNullSafe(F.col("_source")))
     order, place = _places(seed, F.col("_whole"), draw, F.col("_blocks"))
-    in_part = (order < F.col("_cut_order")) | ((order == F.col("_cut_order")) & (place <= F.col("_cut_place")))
+    in_part = (order < F.col("_cut_order")) | ((order == F.col("_cut_order")) & (F.size(F.filter("_turns", lambda turn: turn <= place)) % 2 == 1))
     passes_taken = F.col("_whole") + F.coalesce(in_part.cast("int"), F.lit(0))
     repeated = (joined.withColumn("_taken", passes_taken).where("_taken > 0")
                 .withColumn("pass_no", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1))))
     order, place = _places(seed, F.col("pass_no"), draw, F.col("_blocks"))
     return (repeated.withColumn("block_order", order).withColumn("block_place", place)
-            .drop("_source", "_blocks", "_whole", "_cut_order", "_cut_place", "_taken"))
+            .drop("_source", "_blocks", "_whole", "_cut_order", "_turns", "_taken"))
 
 
 def _places(seed: int, pass_no: Column, draw: Column, blocks: Column) -> tuple[Column, Column]:
@@ -109,7 +110,8 @@ def _places(seed: int, pass_no: Column, draw: Column, blocks: Column) -> tuple[C
 
 
 def _partial_pass_ends(rows: DataFrame, seed: int) -> DataFrame:
-    """Per source (own): the last block of its partial pass and the last place taken there.
+    """Per source (own): the last block of its partial pass, and the places there at which
+    taking documents starts, stops, starts again and so on.
 
     Blocks are summed first, so the running total has one row for each block; only the
     documents of a source's one last block are then ordered.
@@ -121,7 +123,14 @@ def _partial_pass_ends(rows: DataFrame, seed: int) -> DataFrame:
     last = (dealt.groupBy("own", "order", "need").agg(total.alias("tokens")).withColumn("upto", F.sum("tokens").over(running))
             .where("upto >= need AND upto - tokens < need")
             .select(F.col("own").alias("last_own"), F.col("order").alias("cut_order"), (F.col("need") - F.col("upto") + F.col("tokens")).alias("room")))
-    inside = Window.partitionBy("own").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    return (dealt.join(last, F.col("own").eqNullSafe(F.col("last_own")) & (F.col("order") == F.col("cut_order")))
-            .withColumn("upto", total.over(inside))
-            .groupBy("own", "cut_order").agg(F.max(F.when(F.col("upto") <= F.col("room"), F.col("place"))).alias("cut_place")))
+    inside = (dealt.join(last, F.col("own").eqNullSafe(F.col("last_own")) & (F.col("order") == F.col("cut_order")))
+              .groupBy("own", "cut_order", "room", "place").agg(total.alias("tokens")))
+
+    def take(state: Column, doc: Column) -> Column:
+        fits = doc["tokens"] <= state["room"]
+        return F.struct(F.when(fits, state["room"] - doc["tokens"]).otherwise(state["room"]).alias("room"), fits.alias("taking"),
+                        F.when(fits != state["taking"], F.array_append(state["turns"], doc["place"])).otherwise(state["turns"]).alias("turns"))
+
+    start = F.struct(F.col("room"), F.lit(False).alias("taking"), F.array().cast("array<bigint>").alias("turns"))
+    return (inside.groupBy("own", "cut_order", "room").agg(F.sort_array(F.collect_list(F.struct("place", "tokens"))).alias("docs"))
+            .select("own", "cut_order", F.aggregate("docs", start, take, lambda state: state["turns"]).alias("turns")))

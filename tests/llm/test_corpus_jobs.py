@@ -195,6 +195,13 @@ def test_mixing_keeps_all_and_meets_the_limit(docs):
     assert sum(tokens(mixing.mix_sources(docs, budget=budget, block_tokens=500)).values()) <= budget
 
 
+def test_a_long_document_does_not_end_the_partial_pass(spark):
+    rows = spark.createDataFrame([(k, " ".join(["w"] * (6000 if k < 3 else 40)), "s") for k in range(150)], "doc_id BIGINT, text STRING, source STRING")
+    for seed in (1, 2, 3):
+        taken = mixing.mix_sources(rows, budget=5000, seed=seed).agg(F.sum(mixing.token_count(F.col("text")))).first()[0]
+        assert 5000 - 40 < taken <= 5000
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 8))
