@@ -1,4 +1,6 @@
-"""Removal of repeated lines, equal or one character edit apart, across all documents.
+"""Removal of repeated lines, equal or a few edits apart, across all documents.
+
+An edit adds, drops or replaces one character of a line, or whole words of a longer one.
 
 Two lines within one edit of each other give the same text when the edited character is
 left out, so each line is joined with others through its deletion variants. Emitting every
@@ -6,18 +8,28 @@ variant of every line would multiply the text by its line lengths. Two such line
 equal outside one quarter, though, so lines are first matched on their remaining three
 quarters, and only lines with a partner emit variants, and only for that quarter.
 
+Words work alike, for any number of edits. Of one part more than there are edits, one part is
+the same in both lines, so lines are first matched on a part. Variants then leave words out or
+blank them; two lines are as many edits apart as their equal variants have words left out and
+places blanked, which makes the match exact without comparing pairs.
+
 Of each set of lines that share a variant only the earliest is passed on, so a line of a
 million near copies costs a million rows, not their pairs. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabflow.session import checkpoint
 
 MIN_CHARS = 20
+MAX_WORDS = 1
+MIN_WORDS = 16
+BROADCAST_LINES = 100_000
 QUARTERS = 4
 
 
@@ -32,11 +44,58 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest").drop("latest")
 
 
-def repeated_lines(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def _sent(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """``rows`` to be sent to the texts if they are few, so that the texts need no shuffle."""
+    return F.broadcast(rows) if counted.count() <= BROADCAST_LINES else rows
+
+
+def _parts(words: Column, edits: int) -> Column:
+    """Hashes of a line's parts, also where they lie if it is the longer of two lines.
+
+    Some part is the same in both lines with at most as many edits before it as there are
+    parts before it, and at most as many after it as parts after it.
+    """
+    keys = []
+    for longer in range(edits + 1):
+        size = F.size(words) - longer
+        for part in range(edits + 1):
+            start, end = (F.floor(size * k / (edits + 1)).cast("int") for k in (part, part + 1))
+            keys += [F.xxhash64(size, F.lit(part), F.slice(words, F.greatest(start + moved, F.lit(0)) + 1, end - start))
+                     for moved in range(-part, part + 1) if abs(longer - moved) <= edits - part]
+    return F.array_distinct(F.array(*keys))
+
+
+def _with_changed_words(sized: DataFrame, texts: DataFrame, edits: int, min_words: int) -> DataFrame:
+    """Hashes of the lines that are at most ``edits`` words apart from an earlier one."""
+    words = F.transform(F.split("line", " ", -1), lambda word: F.xxhash64(word))
+    keys = sized.select("hash", words.alias("words")).where(F.size("words") >= min_words).select("hash", F.explode(_parts(F.col("words"), edits)).alias("key"))
+    met = keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
+    partners = checkpoint(keys.join(met, "key", "left_semi").select("hash").distinct().join(texts, "hash").select("hash", "first", F.col("first").alias("place")))
+    step = checkpoint(sized.withColumnRenamed("hash", "own").join(_sent(partners, partners), "place").where("own = hash").select(
+        "hash", "first", words.alias("words"), F.lit(0).alias("at"), F.lit(0).alias("blanks"), F.lit(0).alias("drops")))
+    steps = [step]
+    for _ in range(edits):
+        at, before = F.col("p"), F.slice("words", F.lit(1), F.col("p"))
+        after = F.slice("words", at + 2, F.size("words"))
+        blank = F.struct(F.concat(before, F.array(F.lit(0).cast("bigint")), after).alias("words"), (at + 1).alias("at"), (F.col("blanks") + 1).alias("blanks"), F.col("drops"))
+        drop = F.struct(F.concat(before, after).alias("words"), at.alias("at"), F.col("blanks"), (F.col("drops") + 1).alias("drops"))
+        step = (step.where(F.col("at") < F.size("words")).withColumn("p", F.explode(F.sequence("at", F.size("words") - 1)))
+                .select("hash", "first", F.explode(F.array(blank, drop)).alias("new")).select("hash", "first", "new.*"))
+        steps.append(step)
+    variants = reduce(DataFrame.unionByName, [s.select("hash", "first", "blanks", "drops", F.xxhash64("words").alias("variant")) for s in steps])
+    # Two lines share their blanks; what each leaves out adds up.
+    others = variants.select("variant", "blanks", "first", F.explode(F.sequence(F.lit(0), F.lit(edits) - F.col("blanks") - F.col("drops"))).alias("drops"))
+    earliest = others.groupBy("variant", "blanks", "drops").agg(F.min("first").alias("earliest"))
+    return variants.join(earliest, ["variant", "blanks", "drops"]).where("earliest < first").select("hash")
+
+
+def repeated_lines(lines: DataFrame, min_chars: int = MIN_CHARS, max_words: int = MAX_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """(id, line_no) of the lines that an earlier one repeats, from rows (id, line_no, line).
 
     Earlier means a smaller (id, line_no). Lines shorter than ``min_chars`` repeat only equal
-    ones, and empty lines nothing. A line goes even if the one it repeats goes as well.
+    ones, and empty lines nothing. Lines of ``min_words`` words or more also repeat those that
+    are up to ``max_words`` added, dropped or replaced words apart; the work grows with that
+    power of a line's words. A line goes even if the one it repeats goes as well.
     """
     place = F.struct("id", "line_no")
     sized = lines.where("line <> ''").select(place.alias("place"), F.xxhash64("line").alias("hash"), F.length("line").alias("size"), "line")
@@ -67,20 +126,24 @@ def repeated_lines(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ends = longer.groupBy("variant").agg(F.min("long_first").alias("long_first"))
     later_short = shorter.join(ends, F.col("hash") == F.col("variant")).where("long_first < first").select("hash")
     later_long = shorter.join(longer, F.col("hash") == F.col("variant")).where("first < long_first").select(F.col("long_hash").alias("hash"))
-    close = by_place.unionByName(later_short).unionByName(later_long).distinct().withColumn("close", F.lit(True))
+    close = by_place.unionByName(later_short).unionByName(later_long)
+    if max_words > 0:
+        close = close.unionByName(checkpoint(_with_changed_words(sized, texts, max_words, min_words).distinct()))
+    close = close.distinct().withColumn("close", F.lit(True))
 
     again = checkpoint(texts.join(close, "hash", "left").where("held > 1 OR close").select("hash", "first", F.coalesce("close", F.lit(False)).alias("close")))
     return sized.select("place", "hash").join(again, "hash").where("close OR place > first").select("place.id", "place.line_no")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,
+                        max_words: int = MAX_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of the texts, and ``n_removed``.
 
     Every row stays, with null and empty texts as they are. Rows of one id share their
     fate: what goes from one of them goes from all.
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
-    gone = repeated_lines(lines, min_chars).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
+    gone = repeated_lines(lines, min_chars, max_words, min_words).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
     kept = F.filter(F.split(text_col, "\n", -1), lambda line, k: ~F.array_contains("_gone", k))
     return (docs.join(gone, docs[id_col] == gone["_id"], "left")
             .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))

@@ -69,5 +69,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without lines that an earlier line already holds, equal or one edit apart."""
+    """Documents without lines that an earlier line already holds, equal or one character or word apart."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))

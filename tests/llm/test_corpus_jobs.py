@@ -136,6 +136,31 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def words_apart(a, b):
+    row = list(range(len(b) + 1))
+    for k, word in enumerate(a, 1):
+        last, row[0] = row[0], k
+        for n, other in enumerate(b, 1):
+            last, row[n] = row[n], min(row[n] + 1, row[n - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_lines_with_changed_words_equal_all_pairs(spark, edits):
+    rng = np.random.default_rng(9)
+    base, lines = [words(rng, 18).split() for _ in range(8)], []
+    for k in range(120):
+        line = list(base[k % 8])
+        for _ in range(int(rng.integers(0, 4))):
+            at = int(rng.integers(0, len(line)))
+            line[at:at + int(rng.integers(0, 2))] = [[], ["changed"], ["other"]][int(rng.integers(0, 3))]
+        lines.append((k // 5, k % 5, " ".join(line)))
+    want = {(i, n) for k, (i, n, line) in enumerate(lines) if any(line == old or one_edit(line, old) or (
+        min(len(line.split()), len(old.split())) >= 17 and words_apart(line.split(), old.split()) <= edits) for *_, old in lines[:k])}
+    got = line_dedup.repeated_lines(spark.createDataFrame(lines, "id BIGINT, line_no INT, line STRING"), max_words=edits, min_words=17)
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "no card 4111111111111112", "+1 (645) 555-3345 or ab.12@mail.example.com",
