@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabflow.llm import (decontaminate, embedding_links, jaccard, line_dedup, mixing, pseudonyms, quality, token_files,
-                          toxicity, warc)
+from slabflow.llm import (decontaminate, embedding_links, jaccard, line_dedup, mixing, pseudonyms, quality, resampling,
+                          token_files, toxicity, warc)
 from slabflow.session import read_table
 
 
@@ -71,3 +71,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines that an earlier line already holds, equal or one character or word apart."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts, and the rank of the tenth that is drawn."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
