@@ -26,6 +26,7 @@ from slabflow.session import checkpoint, ship_package, work_dir
 SHARD_BYTES = 256 << 20
 FILE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 0
+READ_BYTES = 1 << 14
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -60,11 +61,16 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 def read_records(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """(headers, block) of every record of an archive; a wrong block digest is an error."""
-    while raw:
-        member = zlib.decompressobj(31)
-        body = member.decompress(raw)
-        raw = member.unused_data
-        head, block = body.split(b"\r\n\r\n", 1)
+    at = 0
+    while at < len(raw):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(raw):
+                raise ValueError("the archive ends within a record")
+            parts.append(member.decompress(raw[at:at + READ_BYTES]))
+            at += READ_BYTES
+        at = min(at, len(raw)) - len(member.unused_data)
+        head, block = b"".join(parts).split(b"\r\n\r\n", 1)
         headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in head.decode().split("\r\n")[1:])
         block = block[:int(headers["Content-Length"])]
         if headers["WARC-Block-Digest"] != f"sha1:{payload_digest(block)}":

@@ -112,6 +112,14 @@ def test_archive_record_keeps_its_payload():
     assert block.split(b"\r\n\r\n", 1)[1] == "<p>é\r\n\r\n</p>".encode() and headers["WARC-Type"] == "response"
 
 
+def test_archives_of_many_and_of_long_records():
+    pages = [(k, b"long " * 100_000 if k == 3 else b"page %d" % k) for k in range(3000)]
+    raw = b"".join(warc.record(k, "u", body, None) for k, body in pages)
+    assert [(int(h["X-Page-ID"]), b.split(b"\r\n\r\n", 1)[1]) for h, b in warc.read_records(raw)] == pages
+    with pytest.raises(ValueError):
+        list(warc.read_records(raw[:-9]))
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
