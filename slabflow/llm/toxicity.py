@@ -26,6 +26,7 @@ KEPT_FEATURES = 8192
 MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 4.0
 HOLD_OUT_FOLDS = 5
+SLICE_BYTES = 1 << 17  # a slice takes some 400 times its size in memory
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += np.uint64(32)
@@ -37,7 +38,7 @@ def feature_slices(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterato
 
     ``wanted`` marks the features to return; None returns all.
     """
-    for first, data, offsets in text_slices(texts):
+    for first, data, offsets in text_slices(texts, SLICE_BYTES):
         rows, codes = len(offsets) - 1, _FOLD[data]
         keys = []
         for length in LENGTHS:

@@ -54,7 +54,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return have[:count]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of consecutive rows; a null text has no bytes."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -66,7 +66,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     body = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(ends, ends[row] + slice_bytes, "right")) - 1
         stop = min(max(stop, row + 1), len(texts))
         yield row, body[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
