@@ -117,14 +117,11 @@ def split_thickness(raw: Column | str, profile: Profile = DEFAULT_PROFILE) -> Co
 def absolute_url(origin: Column | str, href: Column | str) -> Column:
     """Origin followed directly by the relative link, with no URL resolution.
 
-    '' when the item had no link, NULL when the origin is unknown.
+    '' when the item had no link, whether or not the origin is known; else NULL when the
+    origin is unknown.
     """
     origin, href = _col(origin), _col(href)
-    return (
-        F.when(origin.isNull(), F.lit(None).cast("string"))
-        .when(href.isNull(), F.lit(""))
-        .otherwise(F.concat(origin, href))
-    )
+    return F.when(href.isNull(), F.lit("")).otherwise(F.concat(origin, href))
 
 
 def object_key(seq: Column | str, profile: Profile = DEFAULT_PROFILE) -> Column:

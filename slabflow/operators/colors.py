@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slabflow.functions.palette import nearest_anchor
 from slabflow.functions.text import classify_color
 from slabflow.operators.cards import CARD_KEY, distinct_cards
+from slabflow.operators.marks import likely_matches
 from slabflow.profile import DEFAULT_PROFILE, Profile
 from slabflow.session import spread_by
 from slabflow.sources.images import decode_latest, distinct_colors, pixel_table, summaries
@@ -87,11 +88,12 @@ def fill_color(df: DataFrame, fetches: DataFrame, profile: Profile = DEFAULT_PRO
 
     A colour from the name is never replaced; otherwise the photo's label is used when
     the photo decodes; otherwise the colour stays ''. Only rows that need a photo's colour
-    go through the join with the photos.
+    go through the join with the photos, and only their photos are decoded.
     """
     named = df.withColumn("name_color", classify_color("name", profile))
     open_rows = (F.col("name_color") == "") & (F.coalesce("image_url", F.lit("")) != "")
-    labels = image_colors(fetches, profile).select("image_url", F.col("label").alias("color"))
+    needed = likely_matches(fetches, named.filter(open_rows).select("image_url"), "image_url")
+    labels = image_colors(needed, profile).select("image_url", F.col("label").alias("color"))
     from_photo = named.filter(F.coalesce(open_rows, F.lit(False))).join(labels, "image_url", "left").withColumns({
         "color_source": F.when(F.col("color").isNotNull(), "image").otherwise("none"),
         "color": F.coalesce("color", F.lit("")),

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
+from slabflow.session import checkpoint
+
 
 def color_model(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
@@ -49,8 +51,11 @@ def learned_color_from_name(colored: DataFrame) -> DataFrame:
 
     Without any coloured row there is nothing to learn from, and no row is returned.
     """
-    known = colored.filter(F.col("color_source") != "none")
-    todo = colored.filter(F.col("color_source") == "none").select("seq", "card_url", "name", "image_url")
-    if known.filter(F.col("color") != "").isEmpty():
+    # Read by each pass of the fit and again for scoring; without this, each would decode all photos.
+    colored = checkpoint(colored.select("seq", "card_url", "name", "color", "color_source"))
+    known = colored.filter((F.col("color_source") != "none") & (F.col("color") != ""))
+    todo = colored.filter(F.col("color_source") == "none").select("seq", "card_url", "name")
+    if known.isEmpty():
         return todo.select("seq", "card_url", "name", F.lit("").alias("predicted_color"), F.lit(0.0).alias("probability")).limit(0)
+    model = fit_color_model(known)
     return predict_colors(model, todo).select("seq", "card_url", "name", "predicted_color", "probability")

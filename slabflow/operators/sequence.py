@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabflow.session import checkpoint
+from slabflow.session import checkpoint, shuffle_partitions
 
 _LOCAL_BITS = 33
 
@@ -45,3 +45,17 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "seq",
         .withColumn(name, (F.col("_off") + local).cast("bigint"))
         .drop("_mid", "_part", "_off")
     )
+
+
+def with_running_total(df: DataFrame, order_cols: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each one in ``order_cols`` order.
+
+    Sums are taken in two levels: inside each range of the order columns, and over the ranges'
+    totals, of which there are as many as shuffle partitions.
+    """
+    ranged = checkpoint(df.repartitionByRange(shuffle_partitions(df.sparkSession), *order_cols).withColumn("_part", F.spark_partition_id()))
+    earlier = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_part", earlier("_total", Window.orderBy("_part")).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + earlier(value, Window.partitionBy("_part").orderBy(*order_cols))).drop("_part", "_offset"))

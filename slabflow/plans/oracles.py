@@ -41,8 +41,7 @@ def _thickness_parts(column: str) -> str:
 
 _CARDS_DISTINCT = "(SELECT DISTINCT ON (listing_id, page_no, item_pos) * FROM cards)"
 
-_CARD_URL = ("CASE WHEN l.origin IS NULL THEN NULL WHEN c.href IS NULL THEN '' "
-             "ELSE l.origin || c.href END")
+_CARD_URL = "CASE WHEN c.href IS NULL THEN '' ELSE l.origin || c.href END"
 
 _THICK = f"""
 WITH cards_distinct AS {_CARDS_DISTINCT},

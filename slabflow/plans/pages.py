@@ -96,8 +96,7 @@ def pagination_cutoff(spark: SparkSession, tables_dir: str, sel: Selectors = DEF
 
 def crawl_sequence(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
     """Crawl-order position of every item on the kept pages, before de-duplication."""
-    items = pagination.crawl_items(_pages(spark, tables_dir), sel)
-    return pagination.crawl_sequence(items.select(*CARD_KEY)).select(*CARD_KEY, "seq")
+    return pagination.crawl_items(_pages(spark, tables_dir), sel).select(*CARD_KEY, "seq")
 
 
 def listing_crawl_report(spark: SparkSession, tables_dir: str, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
@@ -199,9 +198,7 @@ def build_catalog_from(pages: DataFrame, listings: DataFrame, fetches: DataFrame
     combined map-side); fields are cleaned by built-in expressions; colours missing
     from names come from the photos; photo bytes are shuffled once, to be attached last. ``with_bytes=False`` leaves them out.
     """
-    items = pagination.crawl_items(pages, sel)
-    positioned = pagination.crawl_sequence(items)
-    linked = card_ops.with_card_url(positioned, listings)
+    linked = card_ops.with_card_url(pagination.crawl_items(pages, sel), listings)
     firsts = card_ops.first_per_key(linked, "card_url", ["seq"])
     # Read twice below, for rows with and without a colour of their own.
     cleaned = checkpoint(card_ops.catalog_columns(firsts, run_ts, profile).drop("color"))

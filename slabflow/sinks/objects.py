@@ -61,15 +61,26 @@ def put_whole(fs: pafs.FileSystem, path: str, body: bytes) -> None:
     fs.move(temporary, path)
 
 
+def _holds(fs: pafs.FileSystem, path: str, body: bytes | None) -> bool:
+    """Whether an object is stored under ``path``, with exactly ``body`` unless that is None."""
+    info = fs.get_file_info(path)
+    if info.type != pafs.FileType.File or body is not None and info.size != len(body):
+        return False
+    if body is None:
+        return True
+    with fs.open_input_stream(path) as stored:
+        return stored.read() == body
+
+
 def _write_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore, max_attempts: int,
-                   overwrite: bool) -> Iterator[pa.RecordBatch]:
+                   overwrite: bool, keep_equal: bool) -> Iterator[pa.RecordBatch]:
     fs, base = store.filesystem()
     made_dirs: set[str] = set()
     for batch in batches:
         keys, statuses, attempts = [], [], []
         for key, body in zip(batch.column("object_key").to_pylist(), batch.column("body").to_pylist()):
             path = f"{base}/{key}"
-            if not overwrite and fs.get_file_info(path).type == pafs.FileType.File:
+            if not overwrite and _holds(fs, path, None) or keep_equal and _holds(fs, path, body):
                 keys.append(key)
                 statuses.append("existing")
                 attempts.append(0)
@@ -99,15 +110,35 @@ def _write_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore, max_at
 
 
 def write_objects(objects: DataFrame, store: ObjectStore, max_attempts: int = 3,
-                  overwrite: bool = True) -> DataFrame:
+                  overwrite: bool = True, keep_equal: bool = False) -> DataFrame:
     """Write (object_key, body) rows; returns (object_key, status, attempts).
 
-    status is 'written' or 'failed' ('existing' when overwrite is off and the key is
-    already stored). The result is lazy: materialize it once before reusing it.
+    status is 'written' or 'failed'; 'existing' when overwrite is off and the key is already
+    stored, or with ``keep_equal`` when it already holds these bytes. The result is lazy:
+    materialize it once before reusing it.
     """
     ship_package(objects.sparkSession)
     return objects.select("object_key", "body").mapInArrow(
-        lambda it: _write_batches(it, store, max_attempts, overwrite), STATUS_SCHEMA)
+        lambda it: _write_batches(it, store, max_attempts, overwrite, keep_equal), STATUS_SCHEMA)
+
+
+def _remove_batches(batches: Iterator[pa.RecordBatch], store: ObjectStore) -> Iterator[pa.RecordBatch]:
+    fs, base = store.filesystem()
+    for batch in batches:
+        for key in batch.column("object_key").to_pylist():
+            if _holds(fs, f"{base}/{key}", None):
+                fs.delete_file(f"{base}/{key}")
+        yield batch
+
+
+def remove_own_objects(keys: DataFrame, store: ObjectStore) -> DataFrame:
+    """Remove the objects under ``object_key``; returns their keys.
+
+    For objects that the caller itself wrote in the same run, and no others. The result is
+    lazy, like that of a write.
+    """
+    ship_package(keys.sparkSession)
+    return keys.select("object_key").mapInArrow(lambda it: _remove_batches(it, store), "object_key STRING")
 
 
 LISTING_SCHEMA = "object_key STRING, size_bytes BIGINT, last_modified TIMESTAMP_NTZ"

@@ -249,11 +249,12 @@ def parse_pages(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> DataFra
     return narrow.mapInArrow(lambda it: _parse_batches(it, sel), PARSED_SCHEMA)
 
 
-def explode_items(parsed: DataFrame) -> DataFrame:
-    """One row per item with its 0-based position in the page."""
+def explode_items(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One row per item with its 0-based position in the page, after the page's ``kept`` columns."""
     return parsed.select(
-        "listing_id", "page_no", F.posexplode("items").alias("item_pos", "item"),
+        "listing_id", "page_no", *kept, F.posexplode("items").alias("item_pos", "item"),
     ).select(
+        *kept,
         "listing_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"),
         *[F.col(f"item.{f}").alias(f) for f in ITEM_FIELDS],
     )

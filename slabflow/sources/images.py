@@ -1,7 +1,8 @@
 """Photo decoding on the executors: fetched bodies to a 50x50 pixel grid.
 
-PNG bodies are decoded with zlib and NumPy where the fetch log is read. JPEG bodies are
-written as files to the shared work folder and decoded by Spark's ``image`` source. Each
+PNG bodies are decoded with zlib and NumPy where the fetch log is read. JPEG bodies and
+interlaced PNG bodies are written as files to the shared work folder and decoded by Spark's
+``image`` source, which drops the alpha of interlaced grey photos. Each
 image is bounded (at most 50x50 pixels after resizing), so its per-image reductions
 (distinct colours, most frequent pixel) are done in the same task and no photo bytes cross
 a shuffle. Decoding follows the content, never the URL or content type: a body that is
@@ -166,6 +167,11 @@ def decode_png(data: bytes | None) -> tuple[np.ndarray, bool] | None:
     return rgba, has_alpha
 
 
+def needs_image_source(body: bytes | None) -> bool:
+    """Whether a photo is of a kind that only Spark's image source decodes here."""
+    return bool(body) and (body.startswith(JPEG_SIGNATURE) or body.startswith(PNG_SIGNATURE) and body[28:29] == b"\x01")
+
+
 def _cubic(distance: np.ndarray) -> np.ndarray:
     """Keys' cubic convolution kernel with slope -1/2 at distance 1."""
     d = np.abs(distance)
@@ -238,14 +244,14 @@ def _decoded(files: list[str | None], grids: list[tuple[np.ndarray, bool] | None
 
 
 def _fetched_batches(batches: Iterator[pa.RecordBatch], size: int, whole: bool, store: ObjectStore) -> Iterator[pa.RecordBatch]:
-    """Decode PNG bodies and put JPEG bodies into files named for their content."""
+    """Decode PNG bodies and put those for Spark's image source into files named for their content."""
     fs, base = store.filesystem()
     for batch in batches:
         files, grids = [], []
         for body in batch.column("body").to_pylist():
             name = None
-            if body and body.startswith(JPEG_SIGNATURE):
-                name = f"{hashlib.sha256(body).hexdigest()}.jpg"
+            if needs_image_source(body):
+                name = hashlib.sha256(body).hexdigest()
                 fs.create_dir(base, recursive=True)
                 put_whole(fs, f"{base}/{name}", body)
             files.append(name)
@@ -283,12 +289,12 @@ def decode_latest(fetches: DataFrame, size: int = 50, whole: bool = False) -> Da
 
     ``fetches`` holds usable fetches: image_url, body and fetched_at. Bodies are decoded where
     they are read and only the results are grouped by URL. ``top`` is the dominant pixel,
-    NULL when the body does not decode; ``grid`` is filled only when ``whole``. JPEG files
-    are read only when the latest fetch of some URL is one.
+    NULL when the body does not decode; ``grid`` is filled only when ``whole``. Files
+    are read only when the latest fetch of some URL was put into one.
     """
     spark = fetches.sparkSession
     ship_package(spark)
-    store = ObjectStore(work_dir(spark, "photos"), "jpeg")
+    store = ObjectStore(work_dir(spark, "photos"), "files")
     time = fetches.schema["fetched_at"].dataType.simpleString()
     decoded = fetches.select("image_url", "fetched_at", "body").mapInArrow(
         lambda it: _fetched_batches(it, size, whole, store), f"image_url STRING, fetched_at {time}, {_DECODED_SCHEMA}")
@@ -299,8 +305,8 @@ def decode_latest(fetches: DataFrame, size: int = 50, whole: bool = False) -> Da
     if staged.isEmpty():
         return latest.drop("file")
     read = decode_files(spark, store.uri(""), size, whole).withColumn("file", F.substring_index("file", "/", -1))
-    jpeg = staged.select("image_url", "fetched_at", "file").join(read, "file", "left").drop("file")
-    return latest.where("file IS NULL").drop("file").unionByName(jpeg)
+    from_files = staged.select("image_url", "fetched_at", "file").join(read, "file", "left").drop("file")
+    return latest.where("file IS NULL").drop("file").unionByName(from_files)
 
 
 def summaries(decoded: DataFrame) -> DataFrame:
