@@ -201,6 +201,36 @@ def test_jpeg_bodies_give_pixels_and_colours(spark, fetch_rows, tmp_path):
         "u1": 2500, "u2": 2500}
 
 
+def test_interlaced_png_gives_pixels(spark, fetch_rows, tmp_path):
+    import datetime as dt
+    jvm, path = spark.sparkContext._jvm, str(tmp_path / "interlaced.png")
+    image = jvm.java.awt.image.BufferedImage(50, 50, 1)
+    for k in range(2500):
+        image.setRGB(k % 50, k // 50, k)
+    writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("png").next()
+    options = writer.getDefaultWriteParam()
+    options.setProgressiveMode(1)
+    stream = jvm.javax.imageio.ImageIO.createImageOutputStream(jvm.java.io.File(path))
+    writer.setOutput(stream)
+    writer.write(None, jvm.javax.imageio.IIOImage(image, None, None), options)
+    stream.close()
+    with open(path, "rb") as file:
+        body = file.read()
+    # The second photo is cut short for the test.
+    fetches = fetch_rows([("u1", 200, None, body, dt.datetime(2026, 11, 2)), ("u2", 200, None, body[:300], dt.datetime(2026, 11, 2))])
+    assert decode_png(body) is None
+    got = {r.pos: (r.r, r.g, r.b, r.a) for r in colors.image_pixels(fetches).where("image_url = 'u1'").collect()}
+    assert got == {k: (0, k >> 8, k & 255, None) for k in range(2500)}
+
+
+def test_only_needed_rows_pass_the_marks(spark):
+    from slabflow.operators.marks import likely_matches
+    rows = spark.range(20_000).selectExpr("CASE WHEN id % 50 = 0 THEN NULL ELSE concat('u', id) END AS url", "id")
+    wanted = rows.where("id % 10 = 3").select("url").unionByName(rows.select("url").limit(0)).unionByName(rows.where("id = 0").select("url"))
+    got = {r["id"] for r in likely_matches(rows, wanted, "url").collect()}
+    assert got >= set(range(3, 20_000, 10)) and len(got) < 2010 and likely_matches(rows, wanted.limit(0), "url").count() == 0
+
+
 def test_colour_fill_uses_photos_only_where_the_name_has_none(spark, fetch_rows):
     import datetime as dt
     red = make_png(np.full((50, 50, 3), (255, 0, 0), dtype=np.uint8), 2)
