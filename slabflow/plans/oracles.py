@@ -221,4 +221,45 @@ ORACLE_SQL: dict[str, str] = {
           lag(date_received) OVER w AS prev_run, lag(price) OVER w AS prev_price,
           price - lag(price) OVER w AS change
         FROM r WINDOW w AS (PARTITION BY card_url ORDER BY date_received)""",
+    "catalog_versions": """
+        WITH runs AS (SELECT date_received, row_number() OVER (ORDER BY date_received) AS run,
+                        lead(date_received) OVER (ORDER BY date_received) AS next_run
+                      FROM (SELECT DISTINCT date_received FROM linked_rows)),
+        states AS (
+          SELECT card_url, date_received, run, next_run, max(nullif(name, '')) AS name, max(nullif(stone_type, '')) AS stone_type,
+            max(nullif(color, '')) AS color, max(availability) FILTER (WHERE NOT isnan(availability)) AS availability,
+            max(thickness) FILTER (WHERE NOT isnan(thickness)) AS thickness,
+            max(thickness_deviation) FILTER (WHERE NOT isnan(thickness_deviation)) AS thickness_deviation,
+            max(price) FILTER (WHERE NOT isnan(price)) AS price, max(nullif(image_url, '')) AS image_url
+          FROM linked_rows JOIN runs USING (date_received) WHERE card_url <> '' GROUP BY ALL),
+        numbered AS (SELECT *, run - row_number() OVER (
+          PARTITION BY card_url, name, stone_type, color, availability, thickness, thickness_deviation, price, image_url ORDER BY run) AS series FROM states)
+        SELECT card_url, min(date_received) AS valid_from, (SELECT next_run FROM runs WHERE run = max(n.run)) AS valid_to, name, stone_type, color,
+          availability, thickness, thickness_deviation, price, image_url
+        FROM numbered n
+        GROUP BY card_url, name, stone_type, color, availability, thickness, thickness_deviation, price, image_url, series""",
+    "trade_name_colors": r"""
+        WITH w AS (SELECT card_url, color, list_transform(regexp_extract_all(name, '[\p{L}\p{M}]+'), lambda x: lower(x)) AS w
+                   FROM linked_rows WHERE card_url <> '' AND name <> '' AND color <> ''),
+        t AS (SELECT card_url, color, unnest(w) AS trade_name FROM w
+              UNION SELECT card_url, color, unnest(list_transform(range(1, len(w)), lambda k: w[k] || ' ' || w[k + 1])) FROM w),
+        v AS (SELECT trade_name, color, count(DISTINCT card_url) AS support FROM t GROUP BY ALL),
+        n AS (SELECT trade_name, count(DISTINCT card_url) AS n_products FROM t GROUP BY ALL)
+        SELECT trade_name, color, support, n_products, support / n_products AS share FROM v JOIN n USING (trade_name)
+        QUALIFY row_number() OVER (PARTITION BY trade_name ORDER BY support DESC, color) = 1""",
+    "repair_partial_load": """
+        WITH s AS (SELECT card_url, date_received, CASE WHEN NOT isnan(availability) THEN availability END AS a, CASE WHEN NOT isnan(thickness) THEN thickness END AS t,
+                     CASE WHEN NOT isnan(thickness_deviation) THEN thickness_deviation END AS d, nullif(image_link, '') AS l, nullif(image_url, '') AS u
+                   FROM linked_rows WHERE card_url <> ''),
+        sd AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY card_url, date_received ORDER BY a DESC NULLS LAST, t DESC NULLS LAST, d DESC NULLS LAST) = 1),
+        si AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY card_url, date_received ORDER BY l DESC NULLS LAST, u DESC NULLS LAST) = 1)
+        SELECT m.ID, CASE WHEN d.ID IS NOT NULL THEN 'present' WHEN sd.card_url IS NOT NULL THEN 'restored' ELSE 'missing' END AS details_state,
+          CASE WHEN i.ID IS NOT NULL THEN 'present' WHEN si.card_url IS NOT NULL THEN 'restored' ELSE 'missing' END AS images_state,
+          CASE WHEN d.ID IS NOT NULL THEN d.availability ELSE sd.a END AS availability, CASE WHEN d.ID IS NOT NULL THEN d.thickness ELSE sd.t END AS thickness,
+          CASE WHEN d.ID IS NOT NULL THEN d.thickness_deviation ELSE sd.d END AS thickness_deviation,
+          CASE WHEN i.ID IS NOT NULL THEN i.image_url ELSE si.u END AS image_url, CASE WHEN i.ID IS NOT NULL THEN i.image_link ELSE si.l END AS image_link
+        FROM catalog_main m LEFT JOIN catalog_details d ON d.ID = m.ID LEFT JOIN catalog_images i ON i.ID = m.ID
+          LEFT JOIN sd ON sd.card_url = m.card_url AND sd.date_received = m.date_received
+          LEFT JOIN si ON si.card_url = m.card_url AND si.date_received = m.date_received
+        WHERE d.ID IS NULL OR i.ID IS NULL""",
 }

@@ -1,12 +1,14 @@
 """Reports over processed catalog runs: prices across runs, link histories, reload
-risk, per-type statistics, per-run and per-site summaries, approximate counts."""
+risk, per-type statistics, per-run and per-site summaries, approximate counts, versions of
+the catalog, colours of trade names, and the repair of a partly failed load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabflow.operators import reports
-from slabflow.session import read_table
+from slabflow.operators import history, reports
+from slabflow.operators.tables import write_table
+from slabflow.session import checkpoint, read_table, work_dir
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +68,23 @@ def field_fill_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def same_photo_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slabs offered under several links with the same photo, and who asks least."""
     return reports.same_photo_offers(read_table(spark, tables_dir, "linked_rows"), read_table(spark, tables_dir, "image_fetches"))
+
+
+def catalog_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's states over time; ``history.catalog_as_of`` looks up the catalog of any past run."""
+    return history.catalog_versions(_rows(spark, tables_dir))
+
+
+def trade_name_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The colour that each trade name stands for, as a dictionary for names without a colour keyword."""
+    return history.trade_name_colors(_rows(spark, tables_dir))
+
+
+def repair_partial_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the stored details and images tables, written to a new folder; returns what was missing."""
+    out_dir = out_dir or work_dir(spark, "repaired")
+    main, details, images = (read_table(spark, tables_dir, f"catalog_{name}") for name in ("main", "details", "images"))
+    repairs = checkpoint(history.missing_rows(main, details, images, _rows(spark, tables_dir)))
+    write_table(history.with_restored(details, repairs, "details_state"), f"{out_dir}/details")
+    write_table(history.with_restored(images, repairs, "images_state"), f"{out_dir}/images")
+    return repairs
