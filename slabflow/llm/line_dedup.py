@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabflow.operators.marks import likely_matches
 from slabflow.session import checkpoint
 
 MIN_CHARS = 20
@@ -49,6 +50,12 @@ def _sent(rows: DataFrame, counted: DataFrame) -> DataFrame:
     return F.broadcast(rows) if counted.count() <= BROADCAST_LINES else rows
 
 
+def _with_partner(keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` lines of different ``hash`` share. Most rows have none and are not sent again."""
+    met = checkpoint(keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key"))
+    return likely_matches(keys, met, "key").join(met, "key", "left_semi")
+
+
 def _parts(words: Column, edits: int) -> Column:
     """Hashes of a line's parts, also where they lie if it is the longer of two lines.
 
@@ -69,8 +76,7 @@ def _with_changed_words(sized: DataFrame, texts: DataFrame, edits: int, min_word
     """Hashes of the lines that are at most ``edits`` words apart from an earlier one."""
     words = F.transform(F.split("line", " ", -1), lambda word: F.xxhash64(word))
     keys = sized.select("hash", words.alias("words")).where(F.size("words") >= min_words).select("hash", F.explode(_parts(F.col("words"), edits)).alias("key"))
-    met = keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
-    partners = checkpoint(keys.join(met, "key", "left_semi").select("hash").distinct().join(texts, "hash").select("hash", "first", F.col("first").alias("place")))
+    partners = checkpoint(_with_partner(keys).select("hash").distinct().join(texts, "hash").select("hash", "first", F.col("first").alias("place")))
     step = checkpoint(sized.withColumnRenamed("hash", "own").join(_sent(partners, partners), "place").where("own = hash").select(
         "hash", "first", words.alias("words"), F.lit(0).alias("at"), F.lit(0).alias("blanks"), F.lit(0).alias("drops")))
     steps = [step]
@@ -106,8 +112,7 @@ def repeated_lines(lines: DataFrame, min_chars: int = MIN_CHARS, max_words: int
     roles = F.explode(F.array(*[F.struct(F.lit(q).alias("quarter"), F.lit(extra).alias("extra"), _outside(F.col("line"), F.col("size") - extra, q).alias("key"))
                                 for q in range(QUARTERS) for extra in (0, 1)])).alias("role")
     keys = long.select("hash", roles).select("hash", "role.*").distinct()
-    met = (keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key"))
-    partners = checkpoint(keys.join(met, "key", "left_semi").select("hash", "quarter", "extra").distinct())
+    partners = checkpoint(_with_partner(keys).select("hash", "quarter", "extra").distinct())
 
     chosen = partners.join(texts.select("hash", "first"), "hash")
     near = chosen.select("hash", "quarter", "extra", "first", F.col("first.id").alias("id"), F.col("first.line_no").alias("line_no"))
@@ -140,11 +145,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with repeated lines taken out of the texts, and ``n_removed``.
 
     Every row stays, with null and empty texts as they are. Rows of one id share their
-    fate: what goes from one of them goes from all.
+    fate: what goes from one of them goes from all. Other columns come back unchanged, whatever
+    their names, but for ``n_removed``, which the input must not hold.
     """
+    if "n_removed" in docs.columns:
+        raise ValueError("the input already has a column n_removed")
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
-    gone = repeated_lines(lines, min_chars, max_words, min_words).groupBy(F.col("id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, k: ~F.array_contains("_gone", k))
-    return (docs.join(gone, docs[id_col] == gone["_id"], "left")
-            .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-            .withColumn(text_col, F.when(F.col("_gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text_col))).drop("_id", "_gone"))
+    gone = repeated_lines(lines, min_chars, max_words, min_words).groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
+    # Each row travels as one value, so that no name of its columns meets one used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(gone, "id", "left").select(
+        "row", "gone", F.when(F.col("gone").isNotNull(), F.split(F.col("row")[text_col], "\n", -1)).alias("lines"), F.concat(F.array(F.lit(-1)), "gone").alias("borders"))
+    # The runs of lines between removed ones, so the work grows with the lines and not with their square.
+    runs = F.transform("borders", lambda at, k: F.slice("lines", at + 2, F.coalesce(F.get("borders", k + 1), F.size("lines")) - at - 1))
+    text = F.when(F.col("gone").isNotNull(), F.array_join(F.flatten(runs), "\n")).otherwise(F.col("row")[text_col])
+    return rows.select(*[(text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns], F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))

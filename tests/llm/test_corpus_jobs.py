@@ -6,6 +6,7 @@ import zlib
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,26 @@ def test_token_files_hold_the_tokenizers_ids(docs):
         start += len(ids)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_words_keep_their_case_where_the_vocabulary_does():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"the": 0, "The": 1, "THE": 2, "?": 3}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    texts = ["the The", "THE\nother the", None, "", "The " * 400_000, " ".join(f"w{k}" for k in range(50_000))]
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    for _ in range(2):
+        got = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+        assert got == [tokenizer.encode(text or "").ids for text in texts]
+
+
+def test_a_document_of_many_lines_loses_its_repeats(spark):
+    lines = [f"line {k} of a long document" if k % 2 else f"repeated line {'abcdefg'[k % 7] * 9}" for k in range(60_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), "kept", None)], "doc_id BIGINT, text STRING, gone STRING, id INT")
+    got = line_dedup.drop_repeated_lines(docs, max_words=0, min_chars=10**6).first()
+    assert (got["gone"], got["id"]) == ("kept", None) and got["text"] == "\n".join(dict.fromkeys(lines)) and got["n_removed"] == 30_000 - 7
+
+
 def test_archives_return_every_page(spark):
     pages = spark.createDataFrame([(5, "http://a.example/\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (9, "u", None), (1, "u", ""), (7, "v", "b\r\n\r\nc")],
                                   "page_id BIGINT, url STRING, html STRING")
