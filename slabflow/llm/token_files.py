@@ -12,6 +12,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,21 @@ CACHED_WORDS = 1_000_000
 _MAGIC = b"TOKWAVE1"
 
 
+class _Growing:
+    """An array that is appended to without copying all of it each time."""
+
+    def __init__(self, dtype: type):
+        self.room, self.size = np.empty(1024, dtype), 0
+
+    def append(self, values: np.ndarray) -> None:
+        if self.size + len(values) > len(self.room):
+            room = np.empty(2 * (self.size + len(values)), self.room.dtype)
+            room[:self.size] = self.room[:self.size]
+            self.room = room
+        self.room[self.size:self.size + len(values)] = values
+        self.size += len(values)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
@@ -44,16 +60,19 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.at = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.lengths, self.starts, self.pool = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
-
-    def _learn(self, words: np.ndarray, places: np.ndarray, data: np.ndarray) -> None:
-        """Encode the words not seen before. ``places`` are their first bytes in ``data``."""
-        found = self._find(words) < 0
+        # Words by hash with their entries: a large sorted table and one of recent words, merged when that has grown as large.
+        none = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.tables = [none, none]
+        self.lengths, self.starts, self.pool = _Growing(np.int64), _Growing(np.int64), _Growing(np.uint32)
+
+    def _learn(self, words: np.ndarray, places: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The entry of each word, after encoding those not seen before. ``places`` are their first bytes in ``data``."""
+        entry = self._find(words)
+        found = entry < 0
         if not found.any():
-            return
-        order = np.flatnonzero(found)[np.argsort(words[found], kind="stable")]
-        order = order[np.concatenate([[True], words[order[1:]] != words[order[:-1]]])]
+            return entry
+        new, first, back = np.unique(words[found], return_index=True, return_inverse=True)
+        order = np.flatnonzero(found)[first]
         body = data.tobytes()
         # A word ends at white space, or where the next text begins.
         limits = np.append(places[1:], len(body))
@@ -61,40 +80,50 @@ class WordEncoder:
         ids = []
         for k in range(0, len(texts), 5000):  # the library's results are large, so few are held at once
             several = [t.decode("utf-8", "replace") for t in texts[k:k + 5000]]
-            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(several, add_special_tokens=False)]
-        lengths = np.array([len(i) for i in ids], np.int64)
-        new = np.arange(len(self.lengths), len(self.lengths) + len(ids))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, *ids])
-        known = np.concatenate([self.known, words[order]])
-        by = np.argsort(known, kind="stable")
-        self.known, self.at = known[by], np.concatenate([self.at, new])[by]
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(several, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        entries = self.lengths.size + np.arange(len(ids))
+        self.starts.append(self.pool.size + np.cumsum(lengths) - lengths)
+        self.lengths.append(lengths)
+        self.pool.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        entry[found] = entries[back]
+        large, recent = self.tables
+        recent = _merged(recent, (new, entries))
+        self.tables = [_merged(large, recent), (new[:0], entries[:0])] if len(recent[0]) > len(large[0]) else [large, recent]
+        return entry
 
     def _find(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.full(len(words), -1)
-        place = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
-        return np.where(self.known[place] == words, self.at[place], -1)
+        entry = np.full(len(words), -1)
+        for known, at in self.tables:
+            if len(known):
+                place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                entry = np.where(known[place] == words, at[place], entry)
+        return entry
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         for first, data, offsets in text_slices(texts):
-            if len(self.known) > CACHED_WORDS:
+            if self.lengths.size > CACHED_WORDS:
                 self._forget()
-            words, places, bounds = word_hashes(data, offsets)
-            self._learn(words, places, data)
-            entry = self._find(words)
-            lengths = self.lengths[entry]
+            words, places, bounds = word_hashes(data, offsets, fold=False)
+            entry = self._learn(words, places, data)
+            lengths = self.lengths.room[entry]
             ends = np.concatenate([[0], np.cumsum(lengths)])
-            take = np.repeat(self.starts[entry] - ends[:-1], lengths) + np.arange(ends[-1])
-            ids, cuts = self.pool[take], ends[bounds]
+            take = np.repeat(self.starts.room[entry] - ends[:-1], lengths) + np.arange(ends[-1])
+            ids, cuts = self.pool.room[take], ends[bounds]
             for row in range(len(offsets) - 1):
                 text = data[offsets[row]:offsets[row + 1]].tobytes()
                 yield (np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
                        if b"<|" in text else ids[cuts[row]:cuts[row + 1]])
 
 
+def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables (hashes, entries) as one, sorted by hash."""
+    hashes, entries = (np.concatenate(parts) for parts in zip(one, other))
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], entries[order]
+
+
 _ENCODERS: dict[str, WordEncoder] = {}  # kept for the worker's next tasks
 
 

@@ -3,7 +3,7 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
 carriage return, with the letters A-Z lower-cased. Its 64-bit hash is a polynomial over
 the UTF-8 bytes, so all words of many texts are hashed at once, without a Python loop over
-words. Texts are taken in slices of a megabyte; one longer text forms its own slice.
+words. Texts are taken in slices of 128 KB; one longer text forms its own slice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17  # the arrays made for a slice take up to 400 times its size
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACES = (9, 10, 11, 12, 13, 32)
@@ -30,15 +30,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold: bool) -> np.ndarray:
     codes = np.arange(256)
-    codes[65:91] += 32
+    if fold:
+        codes[65:91] += 32
     values = mix(codes.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
     values[list(_SPACES)] = 0
     return values
 
 
-_VALUES = _byte_values()
+_VALUES = {fold: _byte_values(fold) for fold in (True, False)}
 _POWERS = {int(b): np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
 
 
@@ -54,7 +55,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return have[:count]
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of consecutive rows; a null text has no bytes."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -66,15 +67,18 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
     body = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(ends, ends[row] + slice_bytes, "right")) - 1
+        stop = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1
         stop = min(max(stop, row + 1), len(texts))
         yield row, body[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, their byte positions, and each row's word offsets."""
-    values = _VALUES[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, their byte positions, and each row's word offsets.
+
+    Without ``fold``, words that differ in the case of A-Z have different hashes.
+    """
+    values = _VALUES[fold][data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
