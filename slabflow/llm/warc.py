@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabflow.llm.files import gather_shards, read_whole, shard_of, shard_starts, write_whole
+from slabflow.operators.marks import with_likely_match
 from slabflow.session import checkpoint, ship_package, work_dir
 
 SHARD_BYTES = 256 << 20
@@ -123,7 +124,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 .where("original < last").drop("last"))
     revisits = keys.join(repeated, "digest").where("id > original").select("id", "original").distinct()
     starts = shard_starts(keys.select("id", (F.col("size") + 500).alias("size")), shard_bytes)
-    made = (rows.join(revisits, "id", "left").select("id", "url", "html", "original")
+    # Pages are only sent to be joined if they may be revisits.
+    revisits = checkpoint(revisits)
+    flagged = with_likely_match(rows, revisits, "id", "may_revisit")
+    joined = flagged.where("may_revisit").join(revisits, "id", "left").select("id", "url", "html", "original")
+    alone = flagged.where("NOT may_revisit").select("id", "url", "html", F.lit(None).cast("bigint").alias("original"))
+    made = (alone.unionByName(joined)
             .mapInArrow(lambda it: _records(it, starts), "shard INT, id BIGINT, record BINARY"))
     files = checkpoint(gather_shards(made, len(starts), "id", "record").mapInArrow(
         lambda it: _files(it, folder, file_bytes), "file STRING, records BIGINT, bytes BIGINT"))
