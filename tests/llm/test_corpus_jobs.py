@@ -269,6 +269,29 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
 
 
+def test_embedding_links_across_many_cells(spark):
+    """Partners at the least similarity lie in other cells; nearly all are found, and nothing below it."""
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(1500, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near, far = (c * base + np.sqrt(1 - c * c) * aside for c in (0.9801, 0.9799))
+    vectors = np.concatenate([base, np.where(np.arange(1500)[:, None] % 3 > 0, near, far)])
+    rows = spark.createDataFrame([(k, v.tolist(), "one") for k, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>, label STRING")
+    got = {r["vec_id"]: r["n_links"] for r in embedding_links.embedding_groups(rows, cell_rows=12).collect()}
+    assert len(got) == 3000 and all(got[k] == got[k + 1500] == 0 for k in range(0, 1500, 3)) and max(got.values()) == 1
+    assert sum(got.values()) >= 0.999 * 2000
+
+
+def test_visited_cells_equal_all_near_cells():
+    rng = np.random.default_rng(1)
+    left, right = rng.random((40, 9)), rng.random((40, 7))
+    got = embedding_links.cells_within(left, right, 0.4)
+    assert sorted(zip(*got)) == sorted(zip(*np.nonzero(left[:, :, None] + right[:, None, :] <= 0.4)))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(4)
     rows = [(k, words(rng, 40, 300) + (" you dreadful zzgrumbler" if k % 4 == 0 else "") + " " + words(rng, 40, 300), int(k % 4 == 0)) for k in range(600)]
