@@ -146,10 +146,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Every row stays, with null and empty texts as they are. Rows of one id share their
     fate: what goes from one of them goes from all. Other columns come back unchanged, whatever
-    their names, but for ``n_removed``, which the input must not hold.
+    their names, but for one named ``n_removed``, which the count replaces.
     """
-    if "n_removed" in docs.columns:
-        raise ValueError("the input already has a column n_removed")
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     gone = repeated_lines(lines, min_chars, max_words, min_words).groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
     # Each row travels as one value, so that no name of its columns meets one used here.
@@ -158,4 +156,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # The runs of lines between removed ones, so the work grows with the lines and not with their square.
     runs = F.transform("borders", lambda at, k: F.slice("lines", at + 2, F.coalesce(F.get("borders", k + 1), F.size("lines")) - at - 1))
     text = F.when(F.col("gone").isNotNull(), F.array_join(F.flatten(runs), "\n")).otherwise(F.col("row")[text_col])
-    return rows.select(*[(text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns], F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    return rows.select(*[(text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns if name != "n_removed"],
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))

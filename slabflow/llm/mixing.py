@@ -24,9 +24,12 @@ BROADCAST_SOURCES = 100_000
 
 
 def token_count(text: Column) -> Column:
-    """Tokens of a text, taken as its spaces plus one; none for null or empty text."""
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(F.length(text) > 0, spaces + 1).otherwise(0).cast("bigint")
+    """Tokens of a text, taken as its white space plus one; none for null or empty text.
+
+    A text has at least a token for every eight bytes, so scripts without spaces count too.
+    """
+    spaces = F.length(text) - F.length(F.translate(text, " \t\r\n", ""))
+    return F.when(F.length(text) > 0, F.greatest(spaces + 1, F.floor(F.octet_length(text) / 8))).otherwise(0).cast("bigint")
 
 
 def find_exponent(shares: DataFrame, max_passes: float | None = MAX_PASSES, entropy: float | None = None) -> float:
@@ -68,7 +71,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     these three form the mixed sequence. Without a ``budget`` in tokens, the mixture is the
     smallest that uses every document at least once, so none is lost. With one, sources may
     be cut. Rows without a source form a source of their own, and a source without any
-    tokens is passed over once. Equal rows share their fate.
+    tokens is passed over once. Equal rows share their fate. Other columns come back
+    unchanged, but for those named like an added one, which is returned instead.
     """
     key = [F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw")]
     tokens = checkpoint(docs.select(*key, token_count(F.col(text_col)).alias("tokens")))
@@ -88,20 +92,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                  F.col("source").eqNullSafe(F.col("own")))
     cuts = checkpoint(_partial_pass_ends(docs_by_source.where("part > 0"), seed))
     known = plan.alias("p").join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.own")), "left").select(
-        F.col("p.source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("whole").alias("_whole"),
-        F.col("cut_order").alias("_cut_order"), F.col("turns").alias("_turns"))
+        "p.source", "blocks", "whole", "cut_order", "turns")
     if sources.count() <= BROADCAST_SOURCES:  # a few numbers for each source
         known = F.broadcast(known)
-    draw = F.xxhash64(F.lit(seed), docs[id_col])
-    joined = docs.join(known, docs[source_col].eqNullSafe(F.col("_source")))
-    order, place = _places(seed, F.col("_whole"), draw, F.col("_blocks"))
-    in_part = (order < F.col("_cut_order")) | ((order == F.col("_cut_order")) & (F.size(F.filter("_turns", lambda turn: turn <= place)) % 2 == 1))
-    passes_taken = F.col("_whole") + F.coalesce(in_part.cast("int"), F.lit(0))
-    repeated = (joined.withColumn("_taken", passes_taken).where("_taken > 0")
-                .withColumn("pass_no", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1))))
-    order, place = _places(seed, F.col("pass_no"), draw, F.col("_blocks"))
-    return (repeated.withColumn("block_order", order).withColumn("block_place", place)
-            .drop("_source", "_blocks", "_whole", "_cut_order", "_turns", "_taken"))
+    # Each row travels as one value, so that no name of its columns meets one used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("own"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
+    joined = rows.join(known, F.col("own").eqNullSafe(F.col("source")))
+    order, place = _places(seed, F.col("whole"), F.col("draw"), F.col("blocks"))
+    in_part = (order < F.col("cut_order")) | ((order == F.col("cut_order")) & (F.size(F.filter("turns", lambda turn: turn <= place)) % 2 == 1))
+    passes_taken = F.col("whole") + F.coalesce(in_part.cast("int"), F.lit(0))
+    repeated = (joined.withColumn("taken", passes_taken).where("taken > 0")
+                .withColumn("pass_no", F.explode(F.sequence(F.lit(0), F.col("taken") - 1))))
+    order, place = _places(seed, F.col("pass_no"), F.col("draw"), F.col("blocks"))
+    added = {"pass_no": F.col("pass_no"), "block_order": order, "block_place": place}
+    return repeated.select(*[F.col("row")[name].alias(name) for name in docs.columns if name not in added],
+                           *[value.alias(name) for name, value in added.items()])
 
 
 def _places(seed: int, pass_no: Column, draw: Column, blocks: Column) -> tuple[Column, Column]:
@@ -114,10 +119,11 @@ def _partial_pass_ends(rows: DataFrame, seed: int) -> DataFrame:
     taking documents starts, stops, starts again and so on.
 
     Blocks are summed first, so the running total has one row for each block; only the
-    documents of a source's one last block are then ordered.
+    documents of a source's one last block are then ordered. Those without tokens need no
+    room and follow the one before.
     """
     order, place = _places(seed, F.col("whole"), F.col("draw"), F.col("blocks"))
-    dealt = rows.select("own", "tokens", order.alias("order"), place.alias("place"), (F.col("part") * F.col("held")).alias("need"))
+    dealt = rows.where("tokens > 0").select("own", "tokens", order.alias("order"), place.alias("place"), (F.col("part") * F.col("held")).alias("need"))
     total = F.sum("tokens")
     running = Window.partitionBy("own").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     last = (dealt.groupBy("own", "order", "need").agg(total.alias("tokens")).withColumn("upto", F.sum("tokens").over(running))

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Payment card numbers, phone numbers, IPv4 addresses, e-mail addresses and dates are found by
-pattern and validated. Cards in their usual groupings are looked for first and marked, so that
+Payment card numbers, bank account numbers (IBAN), phone numbers, IPv4 addresses, e-mail
+addresses and dates are found by pattern and validated. Cards in their usual groupings are looked for first and marked, so that
 a number beside a card is not read as part of it. Each value is replaced by another of the same format: a keyed Feistel
 network permutes its digits and letters, or its number among all addresses or days. The same
 value always gets the same pseudonym, so documents that share it stay linked, and only the
@@ -17,18 +17,26 @@ ROUNDS = 6
 FIRST_DAY = "1900-01-01"
 DAYS = (270, 271)  # 73,170 days, up to the year 2100, as a product of two halves
 
+# Characters of an IBAN by country, as registered under ISO 13616.
+IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+                22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+                26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA",
+                30: "JO KW MU", 31: "MT SC", 32: "LC"}
+
+_IBAN = r"(?<![A-Za-z0-9])(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 _DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d]|[/.-]\d)"
 _PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d){7,14}(?!\d)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\d-])"
 _CARD = rf"(?<![\w.-])\d(?:\d|[ -](?!{_DATE})\d){{12,18}}(?![\w-])"
 # Usual groupings, from every place where one may start, with the first digits that issuers use.
-_BEFORE, _AFTER = r"(?:(?<![\w.-])|(?<=\d-))(?=[3-689]|2[2-7])", r"(?!\w|-(?!\d))"
+_BEFORE, _AFTER = r"(?:(?<![\w.-])|(?<=\d-))(?<![A-Z]{2}\d{2} (?:[A-Z0-9]{4} ){0,3})(?=[3-689]|2[2-7])", r"(?!\w|-(?!\d))"
 _GROUPED = tuple(f"{_BEFORE}(?=({digits}){_AFTER})" for digits in (
     r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}"))
 _OPEN, _CLOSE = "\ue000", "\ue001"
 _MARKED = rf"{_OPEN}\d(?:[ -]?\d){{12,18}}{_CLOSE}"
-PERSONAL = "|".join((_MARKED, _EMAIL, _ADDRESS, _DATE, _PHONE, _CARD))
+PERSONAL = "|".join((_MARKED, _EMAIL, _IBAN, _ADDRESS, _DATE, _PHONE, _CARD))
 
 
 def _draw(key: str, number: Column | int, value: Column, place: Column | int = 0) -> Column:
@@ -81,10 +89,10 @@ def luhn_sum(digits: Column, from_right: int = 0) -> Column:
     return F.aggregate(parts, F.lit(0), lambda a, b: (a + b).cast("int"))
 
 
-def _in_format(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced, in order, by ``digits``."""
-    between = F.split(shape, "[0-9]", -1)
-    filled = F.zip_with(between, F.concat(F.split(digits, ""), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
+def _in_format(shape: Column, signs: Column, kind: str = "[0-9]") -> Column:
+    """``shape`` with its digits, or signs of another ``kind``, replaced in order by ``signs``."""
+    between = F.split(shape, kind, -1)
+    filled = F.zip_with(between, F.concat(F.split(signs, ""), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     return F.array_join(filled, "")
 
 
@@ -108,6 +116,24 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_is_card(value), _in_format(F.translate(value, _OPEN + _CLOSE, ""), F.concat(body, check))).otherwise(value)
 
 
+def _rest_of_97(account: Column, start: Column) -> Column:
+    """The remainder of an account number followed by ``start``, with letters read as 10 to 35."""
+    def add(rest: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.pmod(F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48), F.lit(97)).cast("int")
+    return F.aggregate(F.split(F.concat(account, start), ""), F.lit(0), add)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, and the check digits are right again."""
+    signs = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.substring(signs, 1, 2), F.substring(signs, F.lit(5), F.length(signs))
+    new = permuted_text(account, key)
+    check = F.lpad((98 - _rest_of_97(new, F.concat(country, F.lit("00")))).cast("string"), 2, "0")
+    valid = _rest_of_97(account, F.substring(signs, 1, 4)) == 1
+    return F.when(valid, _in_format(value, F.concat(country, check, new), "[A-Z0-9]")).otherwise(value)
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays."""
     code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+\d|)", 1)
@@ -139,6 +165,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that is not valid for its kind stays."""
     local = F.substring_index(value, "@", 1)
     return (F.when(value.contains("@"), F.concat(permuted_text(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
+            .when(value.rlike(r"^[A-Z]{2}\d{2}"), _iban(value, key))
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
             .when(value.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})$"), _date(value, key))
             .when(value.rlike(r"^[+(]|^\d{3}-\d{3}-\d{4}$"), _phone(value, key))
@@ -148,14 +175,16 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced, and ``n_replaced``.
 
-    Null and empty texts stay as they are, with 0. All other columns and every row stay.
+    Null and empty texts stay as they are, with 0. Every row stays, and so do all other columns,
+    but for one named ``n_replaced``, which the count replaces.
     """
-    text = F.col("_text")
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    marked = docs.withColumn("_text", _with_marked_cards(F.col(text_col))).withColumn("_found", F.when(text.rlike(PERSONAL), found))
-    new = F.transform("_found", lambda v: pseudonym(v, key))
-    marked = marked.withColumn("_new", F.when(F.col("_found").isNotNull(), new))
-    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
-    return (marked.withColumn("n_replaced", F.when(F.col("_found").isNotNull(), changed).otherwise(0))
-            .withColumn(text_col, F.when(F.col("_found").isNotNull(), joined).otherwise(F.col(text_col))).drop("_text", "_found", "_new"))
+    # Each row travels as one value, so that no name of its columns meets one used here.
+    text, old, held = F.col("text"), F.col("found"), F.col("found").isNotNull()
+    rows = docs.select(F.struct("*").alias("row"), _with_marked_cards(F.col(text_col)).alias("text"))
+    rows = rows.select("row", "text", F.when(text.rlike(PERSONAL), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).alias("found"))
+    rows = rows.select("row", "text", "found", F.when(held, F.transform(old, lambda v: pseudonym(v, key))).alias("new"))
+    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    changed = F.size(F.filter(F.arrays_zip("found", "new"), lambda x: x["found"] != x["new"]))
+    kept = [F.when(held, joined).otherwise(F.col("row")[name]).alias(name) if name == text_col else F.col("row")[name].alias(name)
+            for name in docs.columns if name != "n_replaced"]
+    return rows.select(*kept, F.when(held, changed).otherwise(0).alias("n_replaced"))
