@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 20
 GROUP_ITEMS = 2000
+PIECE_SHINGLES = 1 << 14
 _FIELDS = "item_id BIGINT, similarity DOUBLE, first_word BIGINT, n_words BIGINT"
 
 
@@ -73,8 +74,9 @@ class _SizeIndex:
 class BenchmarkIndex:
     """Benchmark items ready to be found in texts; items without words are left out."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY, radius: int = RADIUS):
-        self.similarity = similarity
+    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY, radius: int = RADIUS,
+                 piece: int = PIECE_SHINGLES):
+        self.similarity, self.piece = similarity, piece
         by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
         texts = pa.array([t for _, t in items], pa.string())
         for first, data, offsets in text_slices(texts):
@@ -87,11 +89,19 @@ class BenchmarkIndex:
         self.known = {k: distinct(np.concatenate([s for x in self.sizes if x.size == k for s in x.shingles]))
                       for k in {x.size for x in self.sizes}}
 
-    def _regions(self, hits: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
-        """Ranges of shingles around hits that windows with a hit can cover."""
+    def _regions(self, hits: np.ndarray, reach: int, length: int) -> Iterator[tuple[int, int]]:
+        """Ranges of shingles around hits that windows with a hit can cover.
+
+        Long ranges are cut into pieces that share ``reach`` shingles, so that each window lies
+        within one, and a text full of hits takes no more memory than any other.
+        """
         cuts = np.flatnonzero(np.diff(hits) > 2 * reach)
         for a, b in zip(hits[np.concatenate([[0], cuts + 1])], hits[np.append(cuts, len(hits) - 1)]):
-            yield max(0, int(a) - reach), int(b) + reach + 1
+            low, high = max(0, int(a) - reach), min(int(b) + reach + 1, length)
+            while low + self.piece + reach < high:
+                yield low, low + self.piece + reach
+                low += self.piece
+            yield low, high
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item, similarity, first word, words): the best window of each found item."""
@@ -116,7 +126,7 @@ class BenchmarkIndex:
     def _search(self, row: int, shingles: np.ndarray, hits: np.ndarray, size: int,
                 best: dict[tuple[int, int], tuple[float, int, int]]) -> None:
         sizes = [x for x in self.sizes if x.size == size]
-        for low, high in self._regions(hits, sizes[-1].n_words):
+        for low, high in self._regions(hits, sizes[-1].n_words, len(shingles)):
             region = shingles[low:high]
             sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(region), axis=0)])
             for index in sizes:
