@@ -28,6 +28,7 @@ SHARD_BYTES = 256 << 20
 FILE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 0
 READ_BYTES = 1 << 14
+COMPRESSION = 3  # 3% larger than at 6, in two thirds of the time
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -57,7 +58,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     headers += [("WARC-Block-Digest", f"sha1:{payload_digest(block)}"), ("Content-Type", "application/http; msgtype=response"),
                 ("Content-Length", str(len(block)))]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n"
-    return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", COMPRESSION, mtime=0)
 
 
 def read_records(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
