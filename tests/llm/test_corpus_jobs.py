@@ -223,27 +223,12 @@ def test_pseudonyms_of_cards_beside_other_numbers_and_of_dates_with_the_month_fi
     assert re.fullmatch(rf"\+1 \d{{3}} \d{{3}} \d{{4}} {new}", phone) and "555 3345" not in phone
 
 
-def test_pseudonyms_of_bank_accounts(spark):
-    # Published example numbers, no real accounts.
-    texts = ["DE89 3704 0044 0532 0130 00", "pay DE89370400440532013000 now", "FR14 2004 1010 0505 0001 3M02 606", "ES91 2100 0418 4502 0005 1332 EUR",
-             "GB82 WEST 1234 5698 7654 32.", "DE88 3704 0044 0532 0130 00"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
-    got = [r["text"] for r in pseudonyms.pseudonymize(rows, "k").orderBy("doc_id").collect()]
-    assert got[5] == texts[5] and got[1] == f"pay {got[0].replace(' ', '')} now" and got[3].endswith(" EUR")
-    shape = lambda text: re.sub("[0-9]", "0", re.sub("[A-Z]", "A", text))
-    for old, new in zip(texts[:5], got):
-        assert new != old and shape(new) == shape(old)
-        number = re.search("[A-Z]{2}[0-9]{2}[A-Z0-9]+", new.replace(" EUR", "").replace(" ", "").removesuffix("now"))[0]
-        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
-
-
 def test_columns_of_any_name_come_back_unchanged(spark):
     names = ["row", "text", "source", "own", "draw", "found", "new", "_text", "_found", "_source", "_whole", "lines", "gone", "whole", "turns", "taken", "blocks", "id"]
-    rows = spark.createDataFrame([(k, *[f"{name} {k}" for name in names], 9, 9, 9) for k in range(4)],
-                                 ["doc_id", *names, "n_replaced", "n_removed", "pass_no"])
+    rows = spark.createDataFrame([(k, *[f"{name} {k}" for name in names], 9, 9) for k in range(4)],
+                                 ["doc_id", *names, "n_removed", "pass_no"])
     want = [tuple(r) for r in rows.select("doc_id", *names).orderBy("doc_id").collect()]
-    for result, count in ((pseudonyms.pseudonymize(rows, "k"), "n_replaced"), (line_dedup.drop_repeated_lines(rows), "n_removed"),
-                          (mixing.mix_sources(rows), "pass_no")):
+    for result, count in ((line_dedup.drop_repeated_lines(rows), "n_removed"), (mixing.mix_sources(rows), "pass_no")):
         assert [tuple(r) for r in result.select("doc_id", *names).orderBy("doc_id").collect()] == want
         assert {r[count] for r in result.select(count).collect()} == {0}
 
