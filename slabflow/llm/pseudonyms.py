@@ -148,14 +148,21 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced, and ``n_replaced``.
 
-    Null and empty texts stay as they are, with 0. All other columns and every row stay.
+    Null and empty texts stay as they are, with 0. All other columns and every row stay; only a
+    column that is itself named ``n_replaced`` gives way to the new one.
     """
-    text = F.col("_text")
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    marked = docs.withColumn("_text", _with_marked_cards(F.col(text_col))).withColumn("_found", F.when(text.rlike(PERSONAL), found))
-    new = F.transform("_found", lambda v: pseudonym(v, key))
-    marked = marked.withColumn("_new", F.when(F.col("_found").isNotNull(), new))
-    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
-    return (marked.withColumn("n_replaced", F.when(F.col("_found").isNotNull(), changed).otherwise(0))
-            .withColumn(text_col, F.when(F.col("_found").isNotNull(), joined).otherwise(F.col(text_col))).drop("_text", "_found", "_new"))
+    text_name, found_name, new_name = _unused_names(docs, "text", "found", "new")
+    text, found, new = F.col(text_name), F.col(found_name), F.col(new_name)
+    marked = (docs.withColumn(text_name, _with_marked_cards(F.col(text_col)))
+              .withColumn(found_name, F.when(text.rlike(PERSONAL), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))))
+    marked = marked.withColumn(new_name, F.when(found.isNotNull(), F.transform(found, lambda v: pseudonym(v, key))))
+    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda differs: differs))
+    return (marked.withColumn("n_replaced", F.when(found.isNotNull(), changed).otherwise(0))
+            .withColumn(text_col, F.when(found.isNotNull(), joined).otherwise(F.col(text_col))).drop(text_name, found_name, new_name))
+
+
+def _unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` behind so many underscores that no column of ``docs`` begins like them."""
+    taken = max((len(name) - len(name.lstrip("_")) for name in docs.columns), default=0)
+    return ["_" * (taken + 1) + name for name in names]
