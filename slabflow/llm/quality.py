@@ -10,20 +10,25 @@ perplexity is within a quantile of that of the trusted texts in its language.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slabflow.llm.files import shard_of, shard_starts
 from slabflow.llm.words import text_slices
-from slabflow.session import checkpoint, ship_package
+from slabflow.operators.marks import likely_matches
+from slabflow.session import checkpoint, materialize, ship_package
 
 ORDER = 4
 QUANTILE = 0.995
 BLOCK_BYTES = 32 << 20
+HELD_GRAMS = 1 << 22  # n-grams that a task sums up before it sends them on
+SENT_ROWS = 1 << 17
+BROADCAST_LANGUAGES = 100_000
 
 
 def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,33 +46,73 @@ def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return row[inside], gram[inside]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(group, n-gram, count) for texts in the last column, grouped by the first."""
-    for batch in batches:
-        groups = batch.column(0).dictionary_encode()
-        codes = groups.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, data, offsets in text_slices(batch.column(1)):
-            row, gram = gram_codes(data, offsets)
-            keys = np.sort(codes[first + row] << 8 * ORDER | gram)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-            found = keys[starts]
-            yield pa.RecordBatch.from_arrays(
-                [groups.dictionary.take(pa.array(found >> 8 * ORDER)), pa.array(found & ((1 << 8 * ORDER) - 1)),
-                 pa.array(np.diff(np.append(starts, len(keys))))], ["part", "gram", "n"])
+def _groups(blocks: pa.Array, langs: pa.Array, names: dict[tuple[int, str], int]) -> np.ndarray:
+    """A number for each row's block and language; new ones are added to ``names``."""
+    found = langs.dictionary_encode()
+    pairs = blocks.to_numpy(zero_copy_only=False).astype(np.int64) * len(found.dictionary) + found.indices.to_numpy(zero_copy_only=False)
+    values, place = np.unique(pairs, return_inverse=True)
+    known = found.dictionary.to_pylist()
+    return np.array([names.setdefault((v // len(known), known[v % len(known)]), len(names)) for v in values.tolist()], np.int64)[place]
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several tables (key, count) as one, sorted by key."""
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """Sums over all texts of (part, text); part is any text value."""
-    return (texts.mapInArrow(_counted, "part STRING, gram BIGINT, n BIGINT")
-            .groupBy("part", "gram").agg(F.sum("n").alias("n")))
+def _counted(batches: Iterator[pa.RecordBatch], starts: list[int]) -> Iterator[pa.RecordBatch]:
+    """(block, lang, n-gram, count) for rows (id, lang, text).
+
+    Counts are summed over a task before they leave it. When it holds many, they are sent on.
+    """
+    names: dict[tuple[int, str], int] = {}
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    held = merged = 0
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        blocks, langs = pa.array([b for b, _ in names], pa.int32()), pa.array([lang for _, lang in names], pa.string())
+        for at in range(0, len(keys), SENT_ROWS):
+            some = keys[at:at + SENT_ROWS]
+            group = pa.array(some >> 8 * ORDER)
+            yield pa.RecordBatch.from_arrays([blocks.take(group), langs.take(group), pa.array(some & ((1 << 8 * ORDER) - 1)),
+                                              pa.array(counts[at:at + SENT_ROWS])], ["block", "lang", "gram", "n"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        groups = _groups(shard_of(batch.column(0), starts), batch.column(1), names)
+        for first, data, offsets in text_slices(batch.column(2)):
+            row, gram = gram_codes(data, offsets)
+            keys = np.sort(groups[first + row] << 8 * ORDER | gram)
+            found = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+            parts.append((keys[found], np.diff(np.append(found, len(keys)))))
+            held += len(found)
+            if held > 2 * merged + HELD_GRAMS // 4:
+                parts = [_summed(parts)]
+                held = merged = len(parts[0][0])
+                if merged > HELD_GRAMS:
+                    yield from rows(*parts[0])
+                    parts, held, merged = [], 0, 0
+    if parts:
+        yield from rows(*_summed(parts))
+
+
+def _counts(texts: DataFrame, starts: list[int]) -> DataFrame:
+    """How often each n-gram occurs in each block and language, for rows (id, lang, text)."""
+    return (texts.select("id", "lang", "text").mapInArrow(lambda it: _counted(it, starts), "block INT, lang STRING, gram BIGINT, n BIGINT")
+            .groupBy("block", "lang", "gram").agg(F.sum("n").alias("n")))
 
 
 class KneserNey:
     """Count tables of the model: for each order the n-grams and their contexts."""
 
     def __init__(self, trusted: DataFrame):
-        """``trusted`` has the columns lang and text, without nulls."""
-        grams = checkpoint(_counts(trusted).withColumnRenamed("part", "lang"))
+        """``trusted`` has the columns id, lang and text, without nulls."""
+        grams = checkpoint(_counts(trusted, []).select("lang", "gram", "n"))
         self.orders: list[tuple[DataFrame, DataFrame]] = []
         for order in range(ORDER, 0, -1):
             if order < ORDER:  # lower orders count in how many longer n-grams a run occurs
@@ -97,26 +142,53 @@ class KneserNey:
         return found.select("lang", "gram", F.log("p").alias("logp"))
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch], starts: list[int]) -> Iterator[pa.RecordBatch]:
+    """The texts of each block and language in a batch, compressed together."""
     for batch in batches:
-        bodies = [zlib.compress(t.encode(), 1) for t in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bodies, pa.binary())], ["part", "id", "body"])
+        if not len(batch):
+            continue
+        names: dict[tuple[int, str], int] = {}
+        groups = _groups(shard_of(batch.column(0), starts), batch.column(1), names)
+        for (block, lang), group in names.items():
+            rows = batch.filter(pa.array(groups == group))
+            texts = rows.column(2).cast(pa.large_binary())
+            sizes = pc.binary_length(texts)
+            body = pa.compress(b"".join(texts.to_pylist()), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([lang]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
+                 pa.array([sizes.to_pylist()], pa.list_(pa.int64())), pa.array([body], pa.binary())], ["block", "lang", "ids", "sizes", "body"])
 
 
 def _scored(docs: pa.Table, grams: pa.Table) -> pa.Table:
-    """Mean negative log-probability of each text of a block."""
+    """Mean negative log-probability of each text of a block and language."""
     order = np.argsort(grams.column("gram").to_numpy())
     known, logp = grams.column("gram").to_numpy()[order], grams.column("logp").to_numpy()[order]
-    scores = np.full(len(docs), np.nan)
-    bodies = docs.column("body").to_pylist()
-    for at in range(0, len(bodies), 500):
-        for first, data, offsets in text_slices(pa.array([zlib.decompress(b) for b in bodies[at:at + 500]], pa.binary())):
+    ids, langs, scores = [], [], []
+    for lang, own, sizes, body in zip(*(docs.column(name).to_pylist() for name in ("lang", "ids", "sizes", "body"))):
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        data = pa.decompress(body, int(ends[-1]), "zstd") if ends[-1] else pa.py_buffer(b"")
+        score = np.full(len(own), np.nan)
+        for first, data, offsets in text_slices(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(ends), data])):
             row, gram = gram_codes(data, offsets)
             if len(row):
                 sums = np.bincount(row, logp[np.searchsorted(known, gram)], len(offsets) - 1)
                 counts = np.bincount(row, minlength=len(offsets) - 1)
-                scores[at + first:at + first + len(counts)] = -sums / np.where(counts, counts, np.nan)
-    return pa.table({"id": docs.column("id"), "surprise": pa.array(scores, pa.float64(), from_pandas=True)})
+                score[first:first + len(counts)] = -sums / np.where(counts, counts, np.nan)
+        ids += own
+        langs += [lang] * len(own)
+        scores.append(score)
+    return pa.table({"id": pa.array(ids, pa.int64()), "lang": pa.array(langs, pa.string()),
+                     "surprise": pa.array(np.concatenate([*scores, np.empty(0)]), pa.float64(), from_pandas=True)})
+
+
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of ``ids``, without a shuffle of texts while few others look like them.
+
+    A table of marks picks the rows. The ids that it picks wrongly are found by a join of ids
+    alone, and are few enough to broadcast until there are many more ids than marks.
+    """
+    wrong = materialize(likely_matches(rows.select("id"), ids, "id").join(ids, "id", "left_anti").distinct())
+    return likely_matches(rows, ids, "id").join(wrong, "id", "left_anti")
 
 
 def perplexities(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,30 +198,27 @@ def perplexities(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     ``trusted_ids`` lists the ids of the trusted documents. Perplexity is per byte. Texts of
     fewer than four bytes, null and empty ones included, have none and are not kept. A
     language without trusted text has no threshold and its other texts are kept. A null
-    language is a language of its own. Rows without an id are left out.
+    language is a language of its own. Rows without an id are left out; a repeated id is
+    returned as often as it occurs, each time with the perplexity of its own text.
+
+    A block is a range of ids. In a table stored by id, a task thus meets few blocks and sends
+    each of its n-grams about once; any other order gives the same result with more to send.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    starts = shard_starts(rows.select("id", F.octet_length("text").alias("size")), BLOCK_BYTES)
     trusted = trusted_ids.select(F.col(id_col).cast("bigint").alias("id")).distinct()
-    part = F.concat_ws(":", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("string"), F.col("lang"))
-    model = KneserNey(rows.join(trusted, "id", "left_semi").select("lang", "text"))
-    asked = checkpoint(rows.select(part.alias("part"), "text").mapInArrow(_counted, "part STRING, gram BIGINT, n BIGINT")
-                       .groupBy("part", "gram").agg(F.lit(1).alias("one")).select("part", "gram", _language("part").alias("lang")))
-    answers = asked.join(model.log_probabilities(asked.select("lang", "gram").distinct()), ["lang", "gram"]).select("part", "gram", "logp")
-    texts = rows.select(part.alias("part"), "id", "text").mapInArrow(_packed, "part STRING, id BIGINT, body BINARY")
-    scored = checkpoint(texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_scored, "id BIGINT, surprise DOUBLE"))
-    found = checkpoint(rows.select("id", "lang").join(scored.dropDuplicates(["id"]), "id")
-                       .select("id", "lang", F.exp("surprise").alias("perplexity")))
-    limits = (found.join(trusted, "id", "left_semi").groupBy("lang")
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
+    model = KneserNey(_rows_of(rows, trusted))
+    asked = checkpoint(_counts(rows, starts).select("block", "lang", "gram"))
+    answers = asked.join(model.log_probabilities(asked.select("lang", "gram").distinct()), ["lang", "gram"]).select("block", "lang", "gram", "logp")
+    texts = rows.mapInArrow(lambda it: _packed(it, starts), "block INT, lang STRING, ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, body BINARY")
+    scored = texts.groupBy("block", "lang").cogroup(answers.groupBy("block", "lang")).applyInArrow(_scored, "id BIGINT, lang STRING, surprise DOUBLE")
+    found = checkpoint(scored.select("id", "lang", F.exp("surprise").alias("perplexity")))
+    limits = checkpoint(found.join(trusted, "id", "left_semi").groupBy("lang")
+                        .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
+    if limits.count() <= BROADCAST_LANGUAGES:  # one number for each language
+        limits = F.broadcast(limits)
     kept = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))
     return found.join(limits, "lang", "left").select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "threshold", kept.alias("kept"))
-
-
-def _language(part: str) -> Column:
-    return F.substring(F.col(part), F.instr(F.col(part), ":") + 1, F.length(part))
-
