@@ -160,8 +160,11 @@ def crawl_in_waves(spark: SparkSession, tables_dir: str, fetcher: Callable | Non
     pages = kept_parts[0]
     for part in kept_parts[1:]:
         pages = pages.unionByName(part)
-    items = explode_items(pages.select("listing_id", "page_no", "items"))
-    return items.join(pages.select("listing_id", "page_no", "wave"), ["listing_id", "page_no"])
+    return _with_wave_last(explode_items(pages, "wave"))
+
+
+def _with_wave_last(items: DataFrame) -> DataFrame:
+    return items.select(*[c for c in items.columns if c != "wave"], "wave")
 
 
 def _replay_waves(listings: DataFrame, stored: DataFrame, sel: Selectors) -> DataFrame:
@@ -178,8 +181,8 @@ def _replay_waves(listings: DataFrame, stored: DataFrame, sel: Selectors) -> Dat
                 F.coalesce("n_items", F.lit(0)).alias("n_items"))
     )
     kept = pagination.paginate_by_waves(counts).select("listing_id", "page_no", "wave")
-    return explode_items(parsed.join(kept.select("listing_id", "page_no"), ["listing_id", "page_no"], "left_semi")).join(
-        kept, ["listing_id", "page_no"])
+    # The hint keeps Spark from collecting the parsed pages, whose size it underrates, for a broadcast.
+    return _with_wave_last(explode_items(parsed.join(kept.hint("shuffle_hash"), ["listing_id", "page_no"]), "wave"))
 
 
 BUILD_COLUMNS: tuple[str, ...] = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slabflow.plans import pages
 from slabflow.sources import fetch
-from tests.fake_site import FakeSite
+from tests.fake_site import FakeSite, listing_page
 
 SITE = FakeSite(counts=(
     ("https://www.a.example.com/slab", (3, 3, 3, 2, 2)),
@@ -75,3 +75,13 @@ def test_crawl_in_waves_live(spark):
     # Listing 1 stops after page 4 (count changed), listing 2 after page 2, listing 3 never starts.
     assert kept == [(1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 4, 4), (2, 1, 1), (2, 2, 2)]
     assert items.count() == 3 * 3 + 2 + 2 + 3
+
+
+def test_stored_pages_are_not_collected_to_join_their_waves(spark):
+    folder = _tables(spark)
+    rows = [(1, n, "u", 200, listing_page(3), None) for n in (1, 2)]
+    spark.createDataFrame(rows, "listing_id BIGINT, page_no INT, url STRING, status INT, html STRING, fetched_at TIMESTAMP_NTZ").withColumn(
+        "fetched_at", F.lit("2026-11-02").cast("timestamp_ntz")).write.mode("overwrite").parquet(f"{folder}/listing_pages.parquet")
+    found = pages.crawl_in_waves(spark, folder)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.page_no, r.item_pos, r.wave) for r in found.collect()) == [(n, k, n) for n in (1, 2) for k in range(3)]
