@@ -13,7 +13,7 @@ from slabflow.functions.palette import nearest_anchor
 from slabflow.operators.colors import image_colors, usable_fetch
 from slabflow.profile import DEFAULT_PROFILE, Profile
 from slabflow.session import checkpoint, ship_package
-from slabflow.sources.images import decode_latest
+from slabflow.sources.images import decode_latest, unpack_grid
 
 NEIGHBOURS = 10
 PALETTE_COLORS = 5
@@ -98,8 +98,8 @@ def median_cut(pixels: np.ndarray, colors: int = PALETTE_COLORS) -> list[tuple[i
 
 def _palettes(batches: Iterator[pa.RecordBatch], colors: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(url, *color[:3], color[3] / (len(grid) // 4)) for url, grid in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for color in median_cut(np.frombuffer(grid, np.uint8).reshape(-1, 4)[:, :3], colors)]
+        photos = ((url, unpack_grid(grid)[:, :3]) for url, grid in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        rows = [(url, *color[:3], color[3] / len(pixels)) for url, pixels in photos for color in median_cut(pixels, colors)]
         url, r, g, b, share = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_arrays([pa.array(url, pa.string()), *(pa.array(c, pa.int32()) for c in (r, g, b)), pa.array(share, pa.float64())],
                                          ["image_url", *_RGB, "share"])
