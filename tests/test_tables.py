@@ -147,3 +147,10 @@ def test_postgresql_merge_statement():
         "ON CONFLICT (ID) DO UPDATE SET price = EXCLUDED.price")
     with pytest.raises(ValueError):
         jdbc.sql_name("a.b; DROP TABLE x", quoted=False)
+
+
+def test_csv_of_many_rows_is_written_as_several_files(spark, tmp_path):
+    rows = spark.range(7).coalesce(1).select(F.concat(F.lit("line\n"), F.col("id").cast("string")).alias("name"))
+    write_csv(rows, str(tmp_path / "out"), None, rows_per_file=3)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert rows_of(read_csv(spark, str(tmp_path / "out"), {"name": "string"}, None)) == rows_of(rows)
