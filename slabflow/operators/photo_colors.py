@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slabflow.functions.batches import small_batches
 from slabflow.functions.palette import nearest_anchor
 from slabflow.operators.colors import image_colors, usable_fetch
+from slabflow.operators.sequence import with_position
 from slabflow.profile import DEFAULT_PROFILE, Profile
 from slabflow.session import checkpoint, ship_package
 from slabflow.sources.images import decode_latest, unpack_grid
@@ -42,27 +43,35 @@ def nearest_by_color(photos: DataFrame, count: int) -> DataFrame:
     nearer. The cells double in width for the others. They are few by then: colours with hardly
     any photo around them can't lie close together. Of a colour held by many photos only the
     first ``count`` URLs take part.
+
+    Colours meet, not photos: each brings at least one photo, so the ``count`` nearest colours,
+    by distance and first URL, hold all of the ``count`` nearest photos. ``at`` stands for that
+    URL's place among all of them. Known colours visit the cells around their own, so that all
+    that one colour meets are ranked in the task that joins them.
     """
     first = Window.partitionBy(*_RGB).orderBy("image_url")
-    known = checkpoint(photos.withColumn("k", F.row_number().over(first)).where(F.col("k") <= count).drop("k"))
-    left = known.select(*_RGB).distinct()
-    colors = left.count()
+    few = photos.withColumn("k", F.row_number().over(first)).where(F.col("k") <= count)
+    listed = few.groupBy(*_RGB).agg(F.sort_array(F.collect_list("image_url")).alias("urls")).withColumn("first_url", F.col("urls")[0])
+    known = checkpoint(with_position(listed, ["first_url"], "at").drop("first_url"))
+    left = known.select(*_RGB)
+    colors = known.count()
     width = 1
-    while width < 256 and colors * width**3 < 256**3:  # about one colour in a cell to begin with
+    while width < 256 and colors * (2 * width)**3 < 256**3:  # less than one colour in a cell to begin with, as colours cluster
         width *= 2
     found = []
     while True:
-        cell = [F.floor(F.col(c) / width).cast("int") for c in _RGB]
-        steps = [F.explode(F.sequence(at - 1, at + 1) if width < 256 else F.array(at)) for at in cell]
-        probes = left
-        for name, step in zip("xyz", steps):
-            probes = probes.withColumn(name, step)
-        homes = known.select("image_url", *[F.col(c).alias(f"o{c}") for c in _RGB], *[at.alias(name) for name, at in zip("xyz", cell)])
+        cell = dict(zip("xyz", [F.floor(F.col(c) / width).cast("int") for c in _RGB]))
+        visits = known.select("at", *_RGB)
+        for name, own in cell.items():
+            visits = visits.withColumn(name, F.explode(F.sequence(own - 1, own + 1) if width < 256 else F.array(own)))
+        visits = visits.withColumnsRenamed({c: f"o{c}" for c in _RGB})
         dist = sum((F.col(c) - F.col(f"o{c}")) * (F.col(c) - F.col(f"o{c}")) for c in _RGB)
-        best = Window.partitionBy(*_RGB).orderBy("dist", "image_url")
-        ranked = (probes.join(homes, ["x", "y", "z"]).select(*_RGB, dist.cast("int").alias("dist"), "image_url")
-                  .withColumn("k", F.row_number().over(best)).where(F.col("k") <= count))
-        lists = checkpoint(ranked.groupBy(*_RGB).agg(F.sort_array(F.collect_list(F.struct("dist", "image_url"))).alias("nearest")))
+        best = Window.partitionBy(*cell, *_RGB).orderBy("dist", "at")
+        # Without the hint Spark would collect the visits, whose number it underrates, for a broadcast.
+        ranked = (left.withColumns(cell).hint("shuffle_hash").join(visits, [*cell]).select(*cell, *_RGB, dist.cast("int").alias("dist"), "at")
+                  .withColumn("k", F.row_number().over(best)).where(F.col("k") <= count).join(known.select("at", "urls"), "at"))
+        held = F.transform("urls", lambda url: F.struct(F.col("dist"), url.alias("image_url")))
+        lists = checkpoint(ranked.groupBy(*_RGB).agg(F.slice(F.sort_array(F.flatten(F.collect_list(held))), 1, count).alias("nearest")))
         if width >= 256:
             found.append(lists)
             break
