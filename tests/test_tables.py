@@ -154,3 +154,8 @@ def test_csv_of_many_rows_is_written_as_several_files(spark, tmp_path):
     write_csv(rows, str(tmp_path / "out"), None, rows_per_file=3)
     assert len(list((tmp_path / "out").glob("*.csv"))) == 3
     assert rows_of(read_csv(spark, str(tmp_path / "out"), {"name": "string"}, None)) == rows_of(rows)
+
+
+def test_merges_do_not_collect_keys(spark):
+    merged = tables.merge_by_key(spark.createDataFrame([("a", 1)], "ID STRING, n INT"), spark.createDataFrame([("b", 2)], "ID STRING, n INT"))
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString() and rows_of(merged) == [("a", 1), ("b", 2)]
