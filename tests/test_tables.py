@@ -159,3 +159,9 @@ def test_csv_of_many_rows_is_written_as_several_files(spark, tmp_path):
 def test_merges_do_not_collect_keys(spark):
     merged = tables.merge_by_key(spark.createDataFrame([("a", 1)], "ID STRING, n INT"), spark.createDataFrame([("b", 2)], "ID STRING, n INT"))
     assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString() and rows_of(merged) == [("a", 1), ("b", 2)]
+
+
+def test_csv_files_are_dealt_out_to_several_tasks(spark, tmp_path):
+    write_csv(spark.range(9).coalesce(1), str(tmp_path / "out"), None, rows_per_file=3)
+    found = read_csv(spark, str(tmp_path / "out"), {"id": "bigint"}, None)
+    assert found.rdd.getNumPartitions() > 1 and rows_of(found) == [(k,) for k in range(9)]
