@@ -26,6 +26,7 @@ KEPT_FEATURES = 8192
 MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 4.0
 HOLD_OUT_FOLDS = 5
+BLOCK_ENTRIES = 1 << 16
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += np.uint64(32)
@@ -89,23 +90,46 @@ def _examples(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator
             cuts = np.flatnonzero(np.diff(row)) + 1
             for r, own in zip(row[np.concatenate([[0], cuts])] if len(row) else (), np.split(feature, cuts)):
                 found[first + r] = own.tolist()
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found, pa.list_(pa.int64()))],
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
                                          ["id", "label", "features"])
 
 
-def fit_logistic(rows: np.ndarray, values: np.ndarray, columns: np.ndarray, labels: np.ndarray, width: int,
+def _list_sums(starts: np.ndarray, members: np.ndarray, values: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
+    """For each list, the sum of the values at its members, each times the list's factor.
+
+    The lists follow each other in ``members``. A block of them is taken at a time, so no copy
+    of all members is held.
+    """
+    total = np.zeros(len(starts) - 1)
+    first = 0
+    while first < len(total):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_ENTRIES, "right")) - 1)
+        sizes, each = np.diff(starts[first:last + 1]), values[members[starts[first]:starts[last]]]
+        if factors is not None:
+            each *= np.repeat(factors[first:last], sizes)
+        total[first:last] = np.bincount(np.repeat(np.arange(last - first), sizes), each, last - first)
+        first = last
+    return total
+
+
+def fit_logistic(lengths: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray,
                  penalty: float = 1e-3, steps: int = 15) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse (row, column, value) entries.
+    """Logistic regression on rows that each hold some of the columns.
 
-    Newton steps, each solved by conjugate gradients and halved until the loss falls.
+    ``columns`` lists those of one row after another, ``lengths`` says how many are a row's, and
+    a column has the value ``scales`` gives it wherever it is held. Newton steps, each solved
+    by conjugate gradients and halved until the loss falls.
     """
-    n = len(labels)
+    n, width = len(labels), len(scales)
+    row_starts = np.concatenate([[0], np.cumsum(lengths)])
+    column_starts = np.concatenate([[0], np.cumsum(np.bincount(columns, minlength=width))])
+    rows = np.repeat(np.arange(n, dtype=np.int32), lengths)[np.argsort(columns, kind="stable")]
 
     def times(w: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * w[columns], n) + w[-1]
+        return _list_sums(row_starts, columns, scales * w[:-1]) + w[-1]
 
     def gathered(error: np.ndarray, w: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, values * error[rows], width) / n + penalty * w[:-1], error.mean())
+        return np.append(_list_sums(column_starts, rows, error, scales) / n + penalty * w[:-1], error.mean())
 
     def loss(w: np.ndarray) -> float:
         total = times(w)
@@ -165,14 +189,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ratios = (np.log(p / q))[best]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
     wanted[features] = True
-    examples = sample.mapInArrow(lambda it: _examples(it, wanted), "id BIGINT, label INT, features ARRAY<BIGINT>").toArrow().combine_chunks()
-    place = np.zeros(1 << FEATURE_BITS, np.int64)
+    examples = sample.mapInArrow(lambda it: _examples(it, wanted), "id BIGINT, label INT, features ARRAY<INT>").toArrow()
+    place = np.zeros(1 << FEATURE_BITS, np.uint16)
     place[features] = np.arange(len(features))
-    held = examples.column("features").combine_chunks()
-    columns = place[held.flatten().to_numpy()]
-    rows = np.repeat(np.arange(len(examples)), held.value_lengths().to_numpy())
+    held = examples.column("features")
+    columns = np.concatenate([place[chunk.flatten().to_numpy()] for chunk in held.chunks])
+    lengths = np.concatenate([chunk.value_lengths().to_numpy() for chunk in held.chunks])
     targets = examples.column("label").to_numpy().astype(float)
-    fitted, bias = fit_logistic(rows, ratios[columns], columns, targets, len(features))
+    del examples, held
+    fitted, bias = fit_logistic(lengths, columns, ratios, targets)
     weights[features] = fitted * ratios
     return ToxicityModel(weights, bias)
 
