@@ -191,6 +191,14 @@ def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, whole: bool) -> D
             .mapInArrow(lambda it: _passing(it, percent, whole), "a BIGINT, b BIGINT"))
 
 
+def like_sized(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that could reach the threshold if the larger set held all of the smaller."""
+    sizes = sets.select("id", "n").distinct()
+    return (pairs.join(sizes.select(F.col("id").alias("a"), F.col("n").alias("m")), "a")
+            .join(sizes.withColumnRenamed("id", "b"), "b")
+            .where(linked(F.least("m", "n"), F.col("m"), F.col("n"), percent)).select("a", "b"))
+
+
 def exact_links(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
     pairs = checkpoint(pairs)
@@ -217,10 +225,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = profiles.where("n > 0").groupBy(*digest).agg(F.min("id").alias("head"))
     members = materialize(profiles.drop("tried").join(first, digest, "left")
                          .select("id", "n", F.coalesce("head", "id").alias("head")))
-    heads = members.where("id = head AND n > 0").select("id").distinct()
 
-    tried = (profiles.select("id", "n", "tried").join(heads, "id", "left_semi").dropDuplicates(["id"])
-             .select("id", "n", F.explode("tried").alias("shingle")))
+    tried = (profiles.where("n > 0").groupBy(*digest).agg(F.min(F.struct("id", "tried")).alias("first"))
+             .select("first.id", "n", F.explode("first.tried").alias("shingle")))
     # Most shingles are found once, so they are counted before anything else moves with them.
     common = tried.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("shingle")
     held = materialize(tried.join(common, "shingle"))
@@ -235,7 +242,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bitmaps = document_sets(rows, groups.select("id"), words, False)
     stars = (groups.select("id", F.explode(F.array(*hub_names)).alias("hub")).where("id <> hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    star_links = exact_links(rows, _filtered(stars, bitmaps, percent, False), words, percent)
+    star_links = exact_links(rows, _filtered(like_sized(stars, bitmaps, percent), bitmaps, percent, False), words, percent)
     joined = connected_components(star_links)
 
     # Each pair with a hub has been compared, so only the other members meet.
@@ -243,9 +250,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     placed = others.select("shingle", "id", "n").join(joined, "id", "left").select(
         "shingle", "id", "n", F.coalesce("component", "id").alias("part"))
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("int")
-    tiles = placed.select("shingle", "id", "n", "part", F.explode(F.array(band, band + 1)).alias("band"))
-    apart = (tiles.groupBy("shingle", "band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count(F.lit(1)).alias("rows"))
-             .where("p < q").select("shingle", "band", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("cuts")))
+    tiles = placed.select("shingle", "id", "n", "part", F.posexplode(F.array(band, band + 1)).alias("above", "band"))
+    # Documents that all come from the band below have met there.
+    apart = (tiles.groupBy("shingle", "band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count(F.lit(1)).alias("rows"), F.min("above").alias("above"))
+             .where("p < q AND above = 0").select("shingle", "band", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("cuts")))
     # A tile of many rows is cut into blocks, and each pair of blocks becomes its own tile.
     block = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other")

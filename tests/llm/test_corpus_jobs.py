@@ -333,3 +333,9 @@ def test_quality_keeps_text_like_the_trusted(spark):
     data = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
     kept = {r["doc_id"] for r in quality.perplexities(data, data.where("doc_id < 200")).where("kept").collect()}
     assert not kept & set(range(1000, 1010)) and 2002 in kept and not kept & {2000, 2001} and len(kept & set(range(300))) > 285
+
+
+def test_pairs_of_unlike_sizes_are_not_compared(spark):
+    sets = spark.createDataFrame([(1, 80), (2, 100), (3, 79), (4, 500)], "id BIGINT, n BIGINT")
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (1, 4)], "a BIGINT, b BIGINT")
+    assert {tuple(r) for r in jaccard.like_sized(pairs, sets, 80).collect()} == {(1, 2), (1, 3)}
