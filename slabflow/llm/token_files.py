@@ -57,13 +57,29 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        special = self.tokenizer.get_added_tokens_decoder().items()
+        self.border = next(((t.content, k) for k, t in special if t.special and t.content.startswith("<|")
+                            and not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
         self._forget()
 
     def _forget(self) -> None:
-        # Words by hash with their entries: a large sorted table and one of recent words, merged when that has grown as large.
-        none = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.tables = [none, none]
-        self.lengths, self.starts, self.pool = _Growing(np.int64), _Growing(np.int64), _Growing(np.uint32)
+        self.hashes, self.lengths, self.starts, self.pool = _Growing(np.uint64), _Growing(np.int64), _Growing(np.int64), _Growing(np.uint32)
+        self._make_table(16)
+
+    def _make_table(self, bits: int) -> None:
+        """A hash table of 2**bits places for all words; a word lies at its hash's place or in the next free one."""
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.known, self.entries = np.zeros(1 << bits, np.uint64), np.full(1 << bits, -1, np.int32)
+        self._place(self.hashes.room[:self.hashes.size], np.arange(self.hashes.size))
+
+    def _place(self, words: np.ndarray, entries: np.ndarray) -> None:
+        at = (words >> self.shift).astype(np.int64)
+        while len(words):
+            free = self.known[at] == 0
+            self.known[at[free]] = words[free]  # of several words for one place, one gets it
+            put = self.known[at] == words
+            self.entries[at[put]] = entries[put]
+            words, entries, at = words[~put], entries[~put], at[~put] + 1 & self.last
 
     def _learn(self, words: np.ndarray, places: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The entry of each word, after encoding those not seen before. ``places`` are their first bytes in ``data``."""
@@ -77,27 +93,50 @@ class WordEncoder:
         # A word ends at white space, or where the next text begins.
         limits = np.append(places[1:], len(body))
         texts = [body[p:q].rstrip() for p, q in zip(places[order].tolist(), limits[order].tolist())]
-        ids = []
-        for k in range(0, len(texts), 5000):  # the library's results are large, so few are held at once
-            several = [t.decode("utf-8", "replace") for t in texts[k:k + 5000]]
-            ids += [e.ids for e in self.tokenizer.encode_batch_fast(several, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        entries = self.lengths.size + np.arange(len(ids))
+        lengths, ids = self._encode_words(texts)
+        entries = self.lengths.size + np.arange(len(lengths))
         self.starts.append(self.pool.size + np.cumsum(lengths) - lengths)
         self.lengths.append(lengths)
-        self.pool.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        self.pool.append(ids)
+        self.hashes.append(new)
         entry[found] = entries[back]
-        large, recent = self.tables
-        recent = _merged(recent, (new, entries))
-        self.tables = [_merged(large, recent), (new[:0], entries[:0])] if len(recent[0]) > len(large[0]) else [large, recent]
+        if 2 * self.hashes.size > len(self.known):
+            self._make_table((2 * self.hashes.size).bit_length())
+        else:
+            self._place(new, entries)
         return entry
 
+    def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids."""
+        parts = []
+        for k in range(0, len(texts), 5000):  # the library's results are large, so few are held at once
+            several = [t.decode("utf-8", "replace") for t in texts[k:k + 5000]]
+            if self.border is None:
+                ids = [e.ids for e in self.tokenizer.encode_batch_fast(several, add_special_tokens=False)]
+                parts.append((np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.uint32)))
+                continue
+            # One text with a special token after each word takes less time than as many texts. Ids of
+            # words that may hold such a token's name are never used.
+            name, border = self.border
+            joined = ["".join([("" if "<|" in t else t) + name for t in several[i:i + 100]]) for i in range(0, len(several), 100)]
+            ids = np.array(list(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False))), np.uint32)
+            inside = ids != border
+            parts.append((np.diff(np.flatnonzero(~inside), prepend=-1) - 1, ids[inside]))
+        lengths, ids = zip(*parts)
+        return np.concatenate(lengths), np.concatenate(ids)
+
     def _find(self, words: np.ndarray) -> np.ndarray:
-        entry = np.full(len(words), -1)
-        for known, at in self.tables:
-            if len(known):
-                place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                entry = np.where(known[place] == words, at[place], entry)
+        """The entry of each word, or -1."""
+        at = (words >> self.shift).astype(np.int64)
+        there = self.known[at]
+        entry = np.where(there == words, self.entries[at], -1)
+        rest = np.flatnonzero((there != words) & (there != 0))
+        while len(rest):
+            at[rest] = at[rest] + 1 & self.last
+            there = self.known[at[rest]]
+            same = there == words[rest]
+            entry[rest[same]] = self.entries[at[rest[same]]]
+            rest = rest[~same & (there != 0)]
         return entry
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -117,13 +156,6 @@ class WordEncoder:
                        if b"<|" in text else ids[cuts[row]:cuts[row + 1]])
 
 
-def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables (hashes, entries) as one, sorted by hash."""
-    hashes, entries = (np.concatenate(parts) for parts in zip(one, other))
-    order = np.argsort(hashes, kind="stable")
-    return hashes[order], entries[order]
-
-
 _ENCODERS: dict[str, WordEncoder] = {}  # kept for the worker's next tasks
 
 
