@@ -2,19 +2,22 @@
 
 An edit adds, drops or replaces one character of a line, or whole words of a longer one.
 
-Two lines within one edit of each other give the same text when the edited character is
-left out, so each line is joined with others through its deletion variants. Emitting every
-variant of every line would multiply the text by its line lengths. Two such lines are also
-equal outside one quarter, though, so lines are first matched on their remaining three
-quarters, and only lines with a partner emit variants, and only for that quarter.
-
-Words work alike, for any number of edits. Of one part more than there are edits, one part is
-the same in both lines, so lines are first matched on a part. Variants then leave words out or
-blank them; two lines are as many edits apart as their equal variants have words left out and
-places blanked, which makes the match exact without comparing pairs.
-
-Of each set of lines that share a variant only the earliest is passed on, so a line of a
-million near copies costs a million rows, not their pairs. Only built-in functions are used.
+Two lines within one edit of each other begin or end alike: what lies before or after the edit
+is the same. Few lines begin or end like any other, so that is matched first, by hashes, and
+only lines with a match go on.
+
+The place of the edit is then narrowed down. Two lines one edit apart are equal outside some
+window of each line, so each line is cut into a few windows and keeps those outside of which
+it equals another line. These are cut again until they hold one place; lines that are still
+equal outside of it are one edit apart. That takes a number of steps that grows with the
+logarithm of the longest line, and never compares pairs.
+
+For more than one changed word, one part more than there are edits is matched first. Variants
+then leave words out or blank them; two lines are as many edits apart as their equal variants
+have words left out and places blanked.
+
+Of each set of lines that are equal outside a place only the earliest is passed on, so a line
+of a million near copies costs a million rows, not their pairs. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -25,35 +28,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabflow.operators.marks import likely_matches
-from slabflow.session import checkpoint
+from slabflow.session import materialize
 
 MIN_CHARS = 20
 MAX_WORDS = 1
 MIN_WORDS = 16
-BROADCAST_LINES = 100_000
-QUARTERS = 4
+WINDOWS = 4
 
 
-def _outside(line: Column, size: Column, quarter: int) -> Column:
-    """Hash of a line without one quarter, for lines of ``size`` characters or one more."""
-    before = F.floor(size * quarter / QUARTERS).cast("int")
-    after = (size - F.floor(size * (quarter + 1) / QUARTERS)).cast("int")
-    return F.xxhash64(size, F.lit(quarter), F.substring(line, F.lit(1), before), F.right(line, after))
-
-
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest").drop("latest")
-
-
-def _sent(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    """``rows`` to be sent to the texts if they are few, so that the texts need no shuffle."""
-    return F.broadcast(rows) if counted.count() <= BROADCAST_LINES else rows
-
-
-def _with_partner(keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` lines of different ``hash`` share. Most rows have none and are not sent again."""
-    met = checkpoint(keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key"))
-    return likely_matches(keys, met, "key").join(met, "key", "left_semi")
+def _words(line: Column, count: int) -> Column:
+    """The first ``count`` words of a line, or the last ones if it is negative."""
+    return F.substring_index(line, " ", count)
 
 
 def _parts(words: Column, edits: int) -> Column:
@@ -72,13 +57,78 @@ def _parts(words: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _with_changed_words(sized: DataFrame, texts: DataFrame, edits: int, min_words: int) -> DataFrame:
+def _word_hashes(line: str) -> Column:
+    return F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word))
+
+
+def _keys(min_chars: int, max_words: int, min_words: int) -> Column:
+    """Hashes of which a ``line`` shares one with every line that it may repeat.
+
+    An edit leaves the first or the last half of a line as it was, also of its words. So lines
+    with enough words need no halves by characters, unless the other line may have a word less.
+    Halves are rounded down, and those by words are of the shortest line's size, so that two
+    lines have halves of one size. Where a line shorter by one has others, both are given. Some
+    hashes are null.
+    """
+    line, size, fewest = F.col("line"), F.length("line"), max(min_words, 1)
+    by_word = _words(line, fewest - 1) != line if max_words else F.lit(False)
+    by_char = (size >= min_chars) & (_words(line, fewest) == line if max_words else F.lit(True))
+    own, shorter = (half - F.when(half < 8, 0).otherwise(half % 4) for half in (F.shiftright(size, 1), F.shiftright(size - 1, 1)))
+    keys = [F.when(wanted, F.xxhash64(F.lit(name), count, side)) for count, wanted in ((own, by_char), (shorter, by_char & (own != shorter)))
+            for name, side in (("start", F.substring(line, F.lit(1), count)), ("end", F.right(line, count)))]
+    keys.append(F.when(~by_char & ~by_word, F.xxhash64("line")))
+    if max_words == 1:
+        keys += [F.when(by_word, F.xxhash64(F.lit(name), _words(line, count))) for name, count in (("first words", fewest // 2), ("last words", -(fewest // 2)))]
+    if max_words < 2:
+        return F.array(*keys)
+    return F.concat(F.array(*keys), F.when(by_word, _parts(_word_hashes("line"), max_words)).otherwise(F.array(F.lit(None).cast("bigint"))))
+
+
+def _with_partner(keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` lines of different ``hash`` share. Most rows have none and are not sent again."""
+    met = materialize(keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key"), "keys")
+    return likely_matches(keys, met, "key").join(met, "key", "left_semi")
+
+
+def _repeating(variants: DataFrame, *keys: str) -> DataFrame:
+    """``hash`` of the lines that share ``keys`` with an earlier one."""
+    earliest = variants.groupBy(*keys).agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
+    return variants.join(earliest, [*keys]).where("earliest < first").select("hash")
+
+
+def _one_edit_apart(texts: DataFrame, by_word: bool, least: int) -> DataFrame:
+    """Hashes of the lines one character or word apart from an earlier one, both of ``least`` or more.
+
+    ``size`` is that of the shorter line. A replaced unit is looked for at ``size`` places, an
+    added one at the ``size + 1`` places before, between and after the units.
+    """
+    if by_word:
+        texts = materialize(texts.select("hash", "first", _word_hashes("line").alias("line")), "words")
+    own = F.size("line") if by_word else F.length("line")
+    roles = [F.struct((own - longer).alias("size"), F.lit(replaced).alias("replaced")) for longer, replaced in ((0, 1), (0, 0), (1, 0))]
+    texts = texts.where(own >= least)
+    windows = texts.select("hash", "first", "line", F.explode(F.array(*roles)).alias("role")).select("hash", "first", "line", "role.*").where(
+        F.col("size") >= least).withColumn("low", F.lit(0)).withColumn("high", F.col("size") + 1 - F.col("replaced")).where("low < high")
+    widest = (texts.agg(F.max(own)).first()[0] or 0) + 1
+    while True:
+        step = F.ceil((F.col("high") - F.col("low")) / WINDOWS).cast("int")
+        cut = windows.withColumn("step", step).withColumn("low", F.explode(F.sequence("low", F.col("high") - 1, "step"))).withColumn(
+            "high", F.least("high", F.col("low") + F.col("step")))
+        before, after = F.col("low"), F.col("size") + 1 - F.col("replaced") - F.col("high")
+        place = ["size", "replaced", "low", "high"]
+        outside = [F.slice("line", F.lit(1), before), F.slice("line", own - after + 1, after)] if by_word else [
+            F.substring("line", F.lit(1), before), F.right(F.col("line"), after)]
+        keys = cut.select("hash", "first", *place, F.xxhash64(*place, *outside).alias("key"))
+        widest = -(-widest // WINDOWS)
+        if widest == 1:
+            return _repeating(keys, "key")
+        windows = materialize(_with_partner(keys.drop("first")).drop("key"), "windows").join(texts, "hash")
+
+
+def _words_apart(texts: DataFrame, edits: int, min_words: int) -> DataFrame:
     """Hashes of the lines that are at most ``edits`` words apart from an earlier one."""
-    words = F.transform(F.split("line", " ", -1), lambda word: F.xxhash64(word))
-    keys = sized.select("hash", words.alias("words")).where(F.size("words") >= min_words).select("hash", F.explode(_parts(F.col("words"), edits)).alias("key"))
-    partners = checkpoint(_with_partner(keys).select("hash").distinct().join(texts, "hash").select("hash", "first", F.col("first").alias("place")))
-    step = checkpoint(sized.withColumnRenamed("hash", "own").join(_sent(partners, partners), "place").where("own = hash").select(
-        "hash", "first", words.alias("words"), F.lit(0).alias("at"), F.lit(0).alias("blanks"), F.lit(0).alias("drops")))
+    step = materialize(texts.select("hash", "first", _word_hashes("line").alias("words"), F.lit(0).alias("at"), F.lit(0).alias("blanks"), F.lit(0).alias("drops"))
+                       .where(F.size("words") >= min_words), "words")
     steps = [step]
     for _ in range(edits):
         at, before = F.col("p"), F.slice("words", F.lit(1), F.col("p"))
@@ -103,41 +153,25 @@ def repeated_lines(lines: DataFrame, min_chars: int = MIN_CHARS, max_words: int
     are up to ``max_words`` added, dropped or replaced words apart; the work grows with that
     power of a line's words. A line goes even if the one it repeats goes as well.
     """
+    lines = lines.where("line <> ''")
+    keyed = materialize(lines.select("id", "line_no", F.xxhash64("line").alias("hash"), _keys(min_chars, max_words, min_words).alias("keys")), "lines")
+    keys = keyed.select("id", "line_no", "hash", F.explode("keys").alias("key")).where("key IS NOT NULL")
+    met = materialize(keys.groupBy("key").agg(F.count(F.lit(1)).alias("held"), (F.min("hash") < F.max("hash")).alias("near")).where("held > 1").drop("held"), "keys")
+    shared = materialize(likely_matches(keys, met, "key").join(met, "key").groupBy("hash", "id", "line_no").agg(F.max("near").alias("near")), "shared")
+
     place = F.struct("id", "line_no")
-    sized = lines.where("line <> ''").select(place.alias("place"), F.xxhash64("line").alias("hash"), F.length("line").alias("size"), "line")
-    texts = checkpoint(sized.groupBy("hash", "size").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("held")))
-    long = sized.where(F.col("size") >= min_chars)
-
-    # A line stands for its own length and, with one character too many, for the length below.
-    roles = F.explode(F.array(*[F.struct(F.lit(q).alias("quarter"), F.lit(extra).alias("extra"), _outside(F.col("line"), F.col("size") - extra, q).alias("key"))
-                                for q in range(QUARTERS) for extra in (0, 1)])).alias("role")
-    keys = long.select("hash", roles).select("hash", "role.*").distinct()
-    partners = checkpoint(_with_partner(keys).select("hash", "quarter", "extra").distinct())
-
-    chosen = partners.join(texts.select("hash", "first"), "hash")
-    near = chosen.select("hash", "quarter", "extra", "first", F.col("first.id").alias("id"), F.col("first.line_no").alias("line_no"))
-    rows = lines.join(near, ["id", "line_no"]).withColumn("size", F.length("line") - F.col("extra"))
-    # The dropped character lies in the quarter; a line one longer has one more place there.
-    start, end = F.floor(F.col("size") * F.col("quarter") / QUARTERS) + 1, F.floor(F.col("size") * (F.col("quarter") + 1) / QUARTERS) + F.col("extra")
-    places = F.explode(F.sequence(start.cast("int"), end.cast("int")))
-    without = F.concat(F.substring("line", F.lit(1), F.col("at") - 1), F.substring("line", F.col("at") + 1, F.length("line")))
-    variants = rows.where(end >= start).select("hash", "first", "extra", "line", places.alias("at")).select("hash", "first", "extra", "at", F.xxhash64(without).alias("variant"))
-    # One character replaced: equal without the character at the same place.
-    replaced = variants.where("extra = 0")
-    by_place = replaced.join(_earliest(replaced, "variant", "at"), ["variant", "at"]).where("earliest < first").select("hash")
-    # One character added: the longer line without it is the shorter line itself.
-    shorter = chosen.where("extra = 0").select("hash", "first").distinct()
-    longer = variants.where("extra = 1").select("variant", F.col("hash").alias("long_hash"), F.col("first").alias("long_first"))
-    ends = longer.groupBy("variant").agg(F.min("long_first").alias("long_first"))
-    later_short = shorter.join(ends, F.col("hash") == F.col("variant")).where("long_first < first").select("hash")
-    later_long = shorter.join(longer, F.col("hash") == F.col("variant")).where("first < long_first").select(F.col("long_hash").alias("hash"))
-    close = by_place.unionByName(later_short).unionByName(later_long)
-    if max_words > 0:
-        close = close.unionByName(checkpoint(_with_changed_words(sized, texts, max_words, min_words).distinct()))
-    close = close.distinct().withColumn("close", F.lit(True))
-
-    again = checkpoint(texts.join(close, "hash", "left").where("held > 1 OR close").select("hash", "first", F.coalesce("close", F.lit(False)).alias("close")))
-    return sized.select("place", "hash").join(again, "hash").where("close OR place > first").select("place.id", "place.line_no")
+    firsts = materialize(shared.groupBy("hash").agg(F.min(place).alias("first"), F.max("near").alias("near")), "firsts")
+    near = firsts.where("near").select("hash", "first", "first.*", F.xxhash64("first.id", "first.line_no").alias("place"))
+    # Rows of one id may hold different lines at one place.
+    texts = materialize(likely_matches(lines.withColumn("place", F.xxhash64("id", "line_no")), near, "place").drop("place")
+                        .join(near, ["id", "line_no"]).where(F.xxhash64("line") == F.col("hash")).select("hash", "first", "line").dropDuplicates(["hash"]), "texts")
+    close = _one_edit_apart(texts, False, min_chars)
+    if max_words == 1:
+        close = close.unionByName(_one_edit_apart(texts, True, min_words))
+    elif max_words > 1:
+        close = close.unionByName(_words_apart(texts, max_words, min_words))
+    again = firsts.join(close.distinct().withColumn("close", F.lit(True)), "hash", "left").select("hash", "first", F.coalesce("close", F.lit(False)).alias("close"))
+    return shared.join(materialize(again, "again"), "hash").where(F.col("close") | (place > F.col("first"))).select("id", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,

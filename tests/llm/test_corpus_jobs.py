@@ -190,6 +190,28 @@ def test_lines_with_changed_words_equal_all_pairs(spark, edits):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_lines_one_edit_apart_share_one_of_few_hashes(spark):
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in [*range(14, 20), 40, 90] * 12:
+        line = words(rng, n)
+        at = int(rng.integers(0, len(line)))
+        pairs.append((line, line[:at] + ["", " ", "z", line[at] + " ", line[at] + "q"][len(pairs) % 5] + line[at + 1:]))
+    keys = line_dedup._keys(20, 1, 16)
+    got = [spark.createDataFrame([(k, pair[side]) for k, pair in enumerate(pairs)], "k INT, line STRING").select("k", keys).collect() for side in (0, 1)]
+    own, changed = ({k: set(found) - {None} for k, found in rows} for rows in got)
+    assert all(own[k] & changed[k] for k in own)
+    # Each hash is a row to be shuffled.
+    assert sum(map(len, own.values())) < 3.5 * len(own)
+
+
+def test_near_copies_of_a_very_long_line_are_found(spark):
+    line = "".join(np.random.default_rng(6).choice(list("abcdefgh"), 600_000))
+    lines = [(1, 0, line), (2, 0, line[:400_000] + "z" + line[400_001:]), (3, 0, line[:9] + line[10:]), (4, 0, line[:9] + "zz" + line[11:])]
+    got = line_dedup.repeated_lines(spark.createDataFrame(lines, "id BIGINT, line_no INT, line STRING"))
+    assert {tuple(r) for r in got.collect()} == {(2, 0), (3, 0)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "no card 4111111111111112", "+1 (645) 555-3345 or ab.12@mail.example.com",
