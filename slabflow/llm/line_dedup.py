@@ -10,7 +10,8 @@ The place of the edit is then narrowed down. Two lines one edit apart are equal
 window of each line, so each line is cut into a few windows and keeps those outside of which
 it equals another line. These are cut again until they hold one place; lines that are still
 equal outside of it are one edit apart. That takes a number of steps that grows with the
-logarithm of the longest line, and never compares pairs.
+logarithm of the longest line, and never compares pairs. Each step sends only the lines that
+still have wider windows.
 
 For more than one changed word, one part more than there are edits is matched first. Variants
 then leave words out or blank them; two lines are as many edits apart as their equal variants
@@ -109,7 +110,7 @@ def _one_edit_apart(texts: DataFrame, by_word: bool, least: int) -> DataFrame:
     texts = texts.where(own >= least)
     windows = texts.select("hash", "first", "line", F.explode(F.array(*roles)).alias("role")).select("hash", "first", "line", "role.*").where(
         F.col("size") >= least).withColumn("low", F.lit(0)).withColumn("high", F.col("size") + 1 - F.col("replaced")).where("low < high")
-    widest = (texts.agg(F.max(own)).first()[0] or 0) + 1
+    steps = []
     while True:
         step = F.ceil((F.col("high") - F.col("low")) / WINDOWS).cast("int")
         cut = windows.withColumn("step", step).withColumn("low", F.explode(F.sequence("low", F.col("high") - 1, "step"))).withColumn(
@@ -119,10 +120,12 @@ def _one_edit_apart(texts: DataFrame, by_word: bool, least: int) -> DataFrame:
         outside = [F.slice("line", F.lit(1), before), F.slice("line", own - after + 1, after)] if by_word else [
             F.substring("line", F.lit(1), before), F.right(F.col("line"), after)]
         keys = cut.select("hash", "first", *place, F.xxhash64(*place, *outside).alias("key"))
-        widest = -(-widest // WINDOWS)
-        if widest == 1:
-            return _repeating(keys, "key")
-        windows = materialize(_with_partner(keys.drop("first")).drop("key"), "windows").join(texts, "hash")
+        steps.append(materialize(_with_partner(keys), "windows"))
+        wide = steps[-1].where("high - low > 1").drop("key")
+        if wide.isEmpty():
+            return _repeating(reduce(DataFrame.unionByName, [step.where("high - low = 1") for step in steps]), "key")
+        # Few lines are still looked at, so the others are not sent again.
+        windows = wide.join(likely_matches(texts.drop("first"), wide, "hash"), "hash")
 
 
 def _words_apart(texts: DataFrame, edits: int, min_words: int) -> DataFrame:

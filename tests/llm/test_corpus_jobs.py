@@ -212,6 +212,24 @@ def test_near_copies_of_a_very_long_line_are_found(spark):
     assert {tuple(r) for r in got.collect()} == {(2, 0), (3, 0)}
 
 
+def test_only_lines_that_may_be_near_are_sent_again(spark, monkeypatch):
+    sent, find = [], line_dedup.likely_matches
+
+    def watched(rows, wanted, key):
+        found = find(rows, wanted, key)
+        if key == "hash":
+            sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "likely_matches", watched)
+    # All begin alike, but only the last one is one character from another.
+    ends = [letter * 20 for letter in "abcdefghijkl"] + ["k" * 19 + "z"]
+    lines = [(k, 0, "a beginning that all share" + end) for k, end in enumerate(ends)]
+    got = line_dedup.repeated_lines(spark.createDataFrame(lines, "id BIGINT, line_no INT, line STRING"))
+    assert {tuple(r) for r in got.collect()} == {(12, 0)}
+    assert sent == [2, 2]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "no card 4111111111111112", "+1 (645) 555-3345 or ab.12@mail.example.com",
